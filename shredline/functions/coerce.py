@@ -18,7 +18,12 @@ timestamp       ISO 8601 text with ``Z``, an offset or none (read as UTC);
 
 A missing value and a JSON ``null`` both read as NULL without error. A present value
 that does not convert gives NULL and sets the error flag; it never silently becomes a
-wrong value. Everything is a Column expression: no Python runs per row.
+wrong value.
+
+The rules are written once, as SQL text over a variant expression, and parsed into a
+Column per output value: a wide table becomes a few dozen parsed expressions rather than
+thousands of small Column calls, and the result runs in generated code with no Python
+per row.
 """
 
 from __future__ import annotations
@@ -26,68 +31,88 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .json_paths import json_type
-
 # Texts accepted as booleans (compared after trimming and lower-casing).
 TRUE_TEXTS = ("t", "true", "y", "yes", "on", "1")
 FALSE_TEXTS = ("f", "false", "n", "no", "off", "0")
 
-_NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_INT_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
+_FLOAT_TYPES = "('DOUBLE', 'FLOAT')"
+
+
+def sql_literal(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _is_num(t: Column) -> Column:
-    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+def _texts(values: tuple[str, ...]) -> str:
+    return "(" + ", ".join(sql_literal(v) for v in values) + ")"
 
 
-def coerce(v: Column, data_type: str) -> tuple[Column, Column]:
-    """Convert a scalar variant to ``data_type``; returns ``(value, conversion_error)``."""
-    t = json_type(v)
-    present = t.isNotNull() & (t != "VOID")
+def coerce_sql(v: str, data_type: str) -> tuple[str, str]:
+    """SQL for ``(value, conversion_error)`` of the variant expression ``v``."""
+    t = f"schema_of_variant({v})"
+    is_num = f"({t} IN {_INT_TYPES} OR {t} IN {_FLOAT_TYPES} OR {t} LIKE 'DECIMAL%')"
+    text = f"try_variant_get({v}, '$', 'string')"
     if data_type == "string":
-        ok = t == "STRING"
-        value = F.when(ok, F.try_variant_get(v, "$", "string"))
+        value = f"CASE WHEN {t} = 'STRING' THEN {text} END"
     elif data_type == "bigint":
-        dec = F.try_variant_get(v, "$", "decimal(38,9)")
-        text = F.try_variant_get(v, "$", "string")
-        text_dec = F.when(text.rlike(_NUMERIC_TEXT), F.trim(text).try_cast("decimal(38,9)"))
-        num = (
-            F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
-            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"),
-                  F.when(dec == F.floor(dec), dec.try_cast("bigint")))
-            .when(t == "STRING", F.when(text_dec == F.floor(text_dec), text_dec.try_cast("bigint")))
-            .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("bigint"))
+        dec = f"try_variant_get({v}, '$', 'decimal(38,9)')"
+        tdec = f"try_cast(trim({text}) AS decimal(38,9))"
+        value = (
+            f"CASE WHEN {t} IN {_INT_TYPES} THEN try_variant_get({v}, '$', 'bigint') "
+            f"WHEN {t} LIKE 'DECIMAL%' OR {t} IN {_FLOAT_TYPES} THEN "
+            f"(CASE WHEN {dec} = floor({dec}) THEN try_cast({dec} AS bigint) END) "
+            f"WHEN {t} = 'STRING' THEN (CASE WHEN {tdec} = floor({tdec}) THEN try_cast({tdec} AS bigint) END) "
+            f"WHEN {t} = 'BOOLEAN' THEN CAST(try_variant_get({v}, '$', 'boolean') AS bigint) END"
         )
-        value = num
     elif data_type == "double":
-        text = F.try_variant_get(v, "$", "string")
         value = (
-            F.when(_is_num(t), F.try_variant_get(v, "$", "double"))
-            .when(t == "STRING", F.when(text.rlike(_NUMERIC_TEXT) | F.lower(F.trim(text)).isin(
-                "nan", "inf", "-inf", "+inf", "infinity", "-infinity"), F.trim(text).try_cast("double")))
-            .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("double"))
+            f"CASE WHEN {is_num} THEN try_variant_get({v}, '$', 'double') "
+            f"WHEN {t} = 'STRING' THEN try_cast(trim({text}) AS double) "
+            f"WHEN {t} = 'BOOLEAN' THEN CAST(try_variant_get({v}, '$', 'boolean') AS double) END"
         )
     elif data_type == "boolean":
-        text = F.lower(F.trim(F.try_variant_get(v, "$", "string")))
-        dec = F.try_variant_get(v, "$", "decimal(38,9)")
+        low = f"lower(trim({text}))"
+        dec = f"try_variant_get({v}, '$', 'decimal(38,9)')"
         value = (
-            F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-            .when(_is_num(t), F.when(dec == 1, F.lit(True)).when(dec == 0, F.lit(False)))
-            .when(t == "STRING", F.when(text.isin(*TRUE_TEXTS), F.lit(True)).when(text.isin(*FALSE_TEXTS), F.lit(False)))
+            f"CASE WHEN {t} = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean') "
+            f"WHEN {is_num} THEN (CASE WHEN {dec} = 1 THEN true WHEN {dec} = 0 THEN false END) "
+            f"WHEN {t} = 'STRING' THEN (CASE WHEN {low} IN {_texts(TRUE_TEXTS)} THEN true "
+            f"WHEN {low} IN {_texts(FALSE_TEXTS)} THEN false END) END"
         )
     elif data_type == "timestamp":
-        text = F.try_variant_get(v, "$", "string")
-        dec = F.try_variant_get(v, "$", "decimal(38,6)")
-        secs = F.when(F.abs(dec) > F.lit(2e10), dec / F.lit(1000)).otherwise(dec)
+        dec = f"try_variant_get({v}, '$', 'decimal(38,6)')"
+        secs = f"(CASE WHEN abs({dec}) > 2e10 THEN {dec} / 1000 ELSE {dec} END)"
         value = (
-            F.when(t == "STRING", F.try_to_timestamp(F.trim(text)))
-            .when(_is_num(t), F.timestamp_micros((secs * F.lit(1_000_000)).try_cast("bigint")))
+            f"CASE WHEN {t} = 'STRING' THEN try_to_timestamp(trim({text})) "
+            f"WHEN {is_num} THEN timestamp_micros(try_cast({secs} * 1000000 AS bigint)) END"
         )
     else:
         raise ValueError(f"unknown type {data_type!r}")
-    error = present & value.isNull()
+    error = f"({t} IS NOT NULL AND {t} <> 'VOID' AND ({value}) IS NULL)"
     return value, error
 
 
-def was_text(v: Column) -> Column:
-    """True when the JSON value arrived as a string."""
-    return F.coalesce(json_type(v) == "STRING", F.lit(False))
+def at_path(base: str, jsonpath: str) -> str:
+    """SQL for the variant at ``jsonpath`` under the variant expression ``base``."""
+    if jsonpath == "$":
+        return base
+    return f"try_variant_get({base}, {sql_literal(jsonpath)}, 'variant')"
+
+
+def coerce_at(base: str, jsonpath: str, data_type: str) -> tuple[Column, Column]:
+    """``(value, conversion_error)`` Columns of the value at a path of a variant column."""
+    value, error = coerce_sql(at_path(base, jsonpath), data_type)
+    return F.expr(value), F.expr(error)
+
+
+def value_at(base: str, jsonpath: str, data_type: str) -> Column:
+    return coerce_at(base, jsonpath, data_type)[0]
+
+
+def was_text_sql(v: str) -> str:
+    return f"coalesce(schema_of_variant({v}) = 'STRING', false)"
+
+
+def was_text_at(base: str, jsonpath: str) -> Column:
+    """True when the JSON value at the path arrived as a string."""
+    return F.expr(was_text_sql(at_path(base, jsonpath)))

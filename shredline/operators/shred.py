@@ -17,15 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.coerce import coerce
-from ..functions.json_paths import (
-    array_as_json_text,
-    array_at,
-    dotted_to_jsonpath,
-    is_object,
-    steps_to_jsonpath,
-    value_at,
-)
+from ..functions.coerce import at_path, coerce_sql, sql_literal
+from ..functions.json_paths import array_at, dotted_to_jsonpath, is_object, steps_to_jsonpath, value_at
 from ..sources.specs import ColumnSpec, Step, TableSpec
 
 RECORD_META = (
@@ -58,28 +51,34 @@ def record_counts(pages: DataFrame, entrypoint: str | None) -> Column:
     return F.coalesce(F.size(entry_values(F.col("doc"), entrypoint)), F.lit(0)).cast("bigint")
 
 
-def _leaf_value(base: Column, col: ColumnSpec) -> tuple[Column, Column]:
+def _leaf_sql(base: str, col: ColumnSpec) -> tuple[str, str]:
+    """SQL for ``(value, conversion_error)`` of one column read from element ``base``."""
     leaf = col.leaf
     if col.is_text_array:
         arr_steps = leaf[:-1] + (Step(leaf[-1].key, leaf[-1].indexes[:-1]),)
-        text = array_as_json_text(base, steps_to_jsonpath(arr_steps))
-        raw = value_at(base, steps_to_jsonpath(arr_steps))
-        bad = raw.isNotNull() & ~F.coalesce(F.is_variant_null(raw), F.lit(False)) & text.isNull()
+        path = sql_literal(steps_to_jsonpath(arr_steps))
+        arr = f"try_variant_get({base}, {path}, 'array<variant>')"
+        raw = f"try_variant_get({base}, {path}, 'variant')"
+        text = (f"CASE WHEN {arr} IS NULL THEN NULL "
+                f"ELSE concat('[', array_join(transform({arr}, x -> to_json(x)), ', '), ']') END")
+        bad = f"({raw} IS NOT NULL AND NOT coalesce(is_variant_null({raw}), false) AND {arr} IS NULL)"
         return text, bad
-    return coerce(value_at(base, steps_to_jsonpath(leaf)), col.data_type)
+    return coerce_sql(at_path(base, steps_to_jsonpath(leaf)), col.data_type)
 
 
-def error_list(spec: TableSpec, values: dict[str, Column], errors: dict[str, Column]) -> Column:
-    """Validation problems of a row, in column position order."""
+def error_list_sql(spec: TableSpec) -> str:
+    """SQL for the validation problems of a row, in column position order, over the
+    shredded value columns and their ``_err_<column>`` flags."""
     items = []
     for c in sorted(spec.columns, key=lambda c: c.position):
-        v, e = values[c.name], errors[c.name]
-        items.append(F.when(e, F.lit(f"{c.name}:type")))
+        q = f"`{c.name}`"
+        e = f"`_err_{c.name}`"
+        items.append(f"CASE WHEN {e} THEN {sql_literal(c.name + ':type')} END")
         if not c.nullable:
-            items.append(F.when(~e & v.isNull(), F.lit(f"{c.name}:missing")))
+            items.append(f"CASE WHEN NOT {e} AND {q} IS NULL THEN {sql_literal(c.name + ':missing')} END")
         if c.max_length is not None and c.data_type == "string":
-            items.append(F.when(F.char_length(v) > c.max_length, F.lit(f"{c.name}:too_long")))
-    return F.array_compact(F.array(*items))
+            items.append(f"CASE WHEN char_length({q}) > {int(c.max_length)} THEN {sql_literal(c.name + ':too_long')} END")
+    return f"array_compact(array({', '.join(items)}))"
 
 
 def shred_table(
@@ -104,20 +103,20 @@ def shred_table(
             F.posexplode(array_at(F.col(parent), steps_to_jsonpath(arr_steps))).alias(f"_pos{i}", f"_e{i}"),
         ).where(is_object(F.col(f"_e{i}")))
         carried.append(f"_pos{i}")
-    values: dict[str, Column] = {}
-    errors: dict[str, Column] = {}
-    for c in spec.columns:
-        depth = len(c.unnest_prefix())
-        v, e = _leaf_value(F.col(f"_e{depth}"), c)
-        values[c.name] = v
-        errors[c.name] = e
     out = [*keep]
     if with_positions:
         out += [F.col("position").alias("_pos0")] + [F.col(f"_pos{i}") for i in range(1, len(grain) + 1)]
-    out += [values[c.name].cast(c.spark_type).alias(c.name) for c in spec.columns]
-    if with_errors:
-        out.append(error_list(spec, values, errors).alias("_errors"))
-    return df.select(*out)
+    errs = []
+    for c in spec.columns:
+        value, error = _leaf_sql(f"_e{len(c.unnest_prefix())}", c)
+        out.append(F.expr(f"CAST(({value}) AS {c.data_type})").alias(c.name))
+        if with_errors:
+            errs.append(F.expr(error).alias(f"_err_{c.name}"))
+    typed = df.select(*out, *errs)
+    if not with_errors:
+        return typed
+    kept = [c for c in typed.columns if not c.startswith("_err_")]
+    return typed.select(*kept, F.expr(error_list_sql(spec)).alias("_errors"))
 
 
 def shred(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.coerce import coerce
-from ..functions.json_paths import array_at, is_object, value_at
+from ..functions.coerce import coerce_at, coerce_sql
+from ..functions.json_paths import array_at, is_object
 from ..functions.text import normalized_name
 from ..operators.ranking import top_k
 from ..operators.shred import records, shred_table
@@ -18,7 +18,7 @@ def product_records(spark: SparkSession, folder: str) -> DataFrame:
     """Product records (objects) with their id converted; every read, every run."""
     recs = records(C.good(spark, folder, "products"), "products")
     recs = recs.where(is_object(F.col("rec")))
-    pid, _ = coerce(value_at(F.col("rec"), "$.id"), "bigint")
+    pid, _ = coerce_at("rec", "$.id", "bigint")
     return recs.withColumn("id", pid)
 
 
@@ -31,11 +31,13 @@ def product_category_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue summary per category from the latest read of each product."""
     p = latest_products(spark, folder)
     rec = F.col("rec")
-    price, _ = coerce(value_at(rec, "$.price"), "double")
-    stock, _ = coerce(value_at(rec, "$.stock"), "bigint")
-    category, _ = coerce(value_at(rec, "$.category"), "string")
+    price, _ = coerce_at("rec", "$.price", "double")
+    stock, _ = coerce_at("rec", "$.stock", "bigint")
+    category, _ = coerce_at("rec", "$.category", "string")
     reviews = F.coalesce(array_at(rec, "$.reviews"), F.array().cast("array<variant>"))
-    ratings = F.transform(reviews, lambda r: coerce(F.try_variant_get(r, "$.rating", "variant"), "double")[0])
+    rating_sql = coerce_sql("try_variant_get(r, '$.rating', 'variant')", "double")[0]
+    ratings = F.expr(f"transform(coalesce(try_variant_get(rec, '$.reviews', 'array<variant>'), array()), "
+                     f"r -> {rating_sql})")
     rated = F.filter(ratings, lambda x: x.isNotNull())
     per_product = p.select(
         category.alias("category"),
@@ -57,7 +59,7 @@ def product_category_stats(spark: SparkSession, folder: str) -> DataFrame:
 def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose price changed between the first and the last catalogue read."""
     p = product_records(spark, folder).where(F.col("id").isNotNull())
-    price, _ = coerce(value_at(F.col("rec"), "$.price"), "double")
+    price, _ = coerce_at("rec", "$.price", "double")
     per_run = C.latest_by(
         p.select("id", "run_id", "fetched_at", "page_id", "position", price.alias("price")),
         ["id", "run_id"], C.latest_first()[1:],
@@ -84,7 +86,7 @@ def review_rows(spark: SparkSession, folder: str, latest_only: bool) -> DataFram
 def top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most active reviewers, names normalised so spacing and case do not split one person."""
     r = review_rows(spark, folder, latest_only=True)
-    name, _ = coerce(value_at(F.col("review"), "$.reviewerName"), "string")
+    name, _ = coerce_at("review", "$.reviewerName", "string")
     per = (
         r.select(normalized_name(name).alias("reviewer"), F.col("id"))
         .where(F.col("reviewer").isNotNull())
@@ -99,7 +101,7 @@ def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     """Exact review count and approximate distinct reviewers over all catalogue reads."""
     p = product_records(spark, folder)
     reviews = p.select(F.explode(array_at(F.col("rec"), "$.reviews")).alias("review"))
-    name, _ = coerce(value_at(F.col("review"), "$.reviewerName"), "string")
+    name, _ = coerce_at("review", "$.reviewerName", "string")
     return reviews.select(normalized_name(name).alias("reviewer")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.approx_count_distinct("reviewer", 0.005).alias("reviewers"),
@@ -118,7 +120,7 @@ def products_path_projection(spark: SparkSession, folder: str) -> DataFrame:
         "brand": ("$.brand", "string"),
         "barcode": ("$.meta.barcode", "string"),
     }
-    return p.select("run_id", "id", *[coerce(value_at(rec, path), t)[0].alias(n) for n, (path, t) in cols.items()])
+    return p.select("run_id", "id", *[coerce_at("rec", path, t)[0].alias(n) for n, (path, t) in cols.items()])
 
 
 def product_arrays_as_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,9 +139,9 @@ def reviews_unnest(spark: SparkSession, folder: str) -> DataFrame:
         "run_id",
         F.col("id").alias("product_id"),
         F.col("rpos").cast("bigint").alias("position"),
-        coerce(value_at(rv, "$.reviewerName"), "string")[0].alias("reviewer_name"),
-        coerce(value_at(rv, "$.rating"), "bigint")[0].alias("rating"),
-        coerce(value_at(rv, "$.date"), "timestamp")[0].alias("date"),
+        coerce_at("review", "$.reviewerName", "string")[0].alias("reviewer_name"),
+        coerce_at("review", "$.rating", "bigint")[0].alias("rating"),
+        coerce_at("review", "$.date", "timestamp")[0].alias("date"),
     )
 
 

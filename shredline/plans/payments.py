@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.coerce import coerce, was_text
+from ..functions.coerce import coerce_at, was_text_at
 from ..functions.hashing import compat_hash, row_hash
 from ..functions.json_paths import is_object, value_at
 from ..operators.ranking import top_k_per_group
@@ -125,18 +125,15 @@ def approx_distinct_customers_per_day(spark: SparkSession, folder: str) -> DataF
 def charge_type_coercion(spark: SparkSession, folder: str) -> DataFrame:
     """Lax conversion of amount and captured, flagging values that arrived as text."""
     recs = charge_records(spark, folder)
-    rec = F.col("rec")
-    amount_v = value_at(rec, "$.amount")
-    captured_v = value_at(rec, "$.captured")
-    amount, amount_err = coerce(amount_v, "bigint")
-    captured, captured_err = coerce(captured_v, "boolean")
+    amount, amount_err = coerce_at("rec", "$.amount", "bigint")
+    captured, captured_err = coerce_at("rec", "$.captured", "boolean")
     rows = recs.select(
         "run_id", "fetched_at", "page_id", "position",
-        coerce(value_at(rec, "$.id"), "string")[0].alias("id"),
+        coerce_at("rec", "$.id", "string")[0].alias("id"),
         amount.alias("amount"),
         captured.alias("captured"),
-        was_text(amount_v).alias("amount_was_text"),
-        was_text(captured_v).alias("captured_was_text"),
+        was_text_at("rec", "$.amount").alias("amount_was_text"),
+        was_text_at("rec", "$.captured").alias("captured_was_text"),
         (amount_err | captured_err).alias("conversion_error"),
     ).where(F.col("id").isNotNull())
     return C.latest_by(rows, ["id"], C.latest_first()).select(

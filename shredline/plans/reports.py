@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.coerce import coerce
-from ..functions.json_paths import array_at, is_object, value_at
+from ..functions.coerce import coerce_at, coerce_sql
+from ..functions.json_paths import array_at, is_object
 from ..operators.audit import AuditFailed
 from ..operators.shred import records, shred_table
 from ..sources.landed import REQUEST_KEY, good_responses
@@ -37,8 +37,8 @@ def rest_records_per_request(spark: SparkSession, folder: str) -> DataFrame:
     return recs.select(
         "url",
         F.col("position").cast("bigint").alias("position"),
-        coerce(value_at(rec, "$.id"), "bigint")[0].alias("post_id"),
-        coerce(value_at(rec, "$.userId"), "bigint")[0].alias("user_id"),
+        coerce_at("rec", "$.id", "bigint")[0].alias("post_id"),
+        coerce_at("rec", "$.userId", "bigint")[0].alias("user_id"),
     )
 
 
@@ -65,19 +65,16 @@ def parent_child_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """
     recs = records(C.good(spark, folder, "invoices"), "invoices").where(is_object(F.col("rec")))
     rec = F.col("rec")
-    lines = F.coalesce(array_at(rec, "$.invoice_line_items"), F.array().cast("array<variant>"))
-    cents = F.transform(
-        lines,
-        lambda li: F.round(
-            coerce(F.try_variant_get(li, "$.quantity", "variant"), "double")[0]
-            * coerce(F.try_variant_get(li, "$.unit_price", "variant"), "double")[0]
-            * 100
-        ).cast("bigint"),
+    qty = coerce_sql("try_variant_get(li, '$.quantity', 'variant')", "double")[0]
+    price = coerce_sql("try_variant_get(li, '$.unit_price', 'variant')", "double")[0]
+    cents = F.expr(
+        "transform(coalesce(try_variant_get(rec, '$.invoice_line_items', 'array<variant>'), array()), "
+        f"li -> CAST(round(({qty}) * ({price}) * 100) AS bigint))"
     )
     inv = recs.select(
         "run_id", "fetched_at", "page_id", "position",
-        coerce(value_at(rec, "$.invoice_id"), "bigint")[0].alias("invoice_id"),
-        F.round(coerce(value_at(rec, "$.total_amount"), "double")[0] * 100).cast("bigint").alias("total_cents"),
+        coerce_at("rec", "$.invoice_id", "bigint")[0].alias("invoice_id"),
+        F.round(coerce_at("rec", "$.total_amount", "double")[0] * 100).cast("bigint").alias("total_cents"),
         F.aggregate(cents, F.lit(0).cast("bigint"), lambda a, x: a + F.coalesce(x, F.lit(0).cast("bigint")))
         .alias("lines_cents"),
     ).where(F.col("invoice_id").isNotNull())
@@ -126,7 +123,8 @@ def graphql_page_records(spark: SparkSession, folder: str) -> DataFrame:
         raise AuditFailed("scan", "a characters request never got a good answer")
     page = F.try_variant_get(F.try_parse_json(F.col("request_body")), "$.variables.page", "bigint")
     results = array_at(F.col("doc"), "$.data.characters.results")
-    ids = F.transform(results, lambda r: coerce(F.try_variant_get(r, "$.id", "variant"), "bigint")[0])
+    id_sql = coerce_sql("try_variant_get(r, '$.id', 'variant')", "bigint")[0]
+    ids = F.expr(f"transform(try_variant_get(doc, '$.data.characters.results', 'array<variant>'), r -> {id_sql})")
     per_request = answers.select(
         "run_id", page.alias("page"),
         F.coalesce(F.size(results), F.lit(0)).cast("bigint").alias("record_count"),
