@@ -93,11 +93,17 @@ def sql_audit(spark: SparkSession, table_name: str, audit_sql: str, view_prefix:
     first = res.limit(1)
     names = res.columns
     dtypes = dict(res.dtypes)
+    def text(n: str) -> Column:
+        # decimals (from AVG over literals, for example) read as plain numbers
+        if dtypes[n].startswith("decimal"):
+            return F.col(n).cast("double").cast("string")
+        return F.col(n).cast("string")
+
     checks = F.array(
         *[
             F.struct(
                 F.lit(n).alias("audit_name"),
-                F.col(n).cast("string").alias("value"),
+                text(n).alias("value"),
                 _check_passed(F.col(n), dtypes[n]).alias("passed"),
             )
             for n in names
