@@ -10,6 +10,7 @@ turned into Column expressions; no data passes through the driver.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,12 +190,14 @@ def specs_from_rows(rows) -> dict[str, TableSpec]:
                 )
             )
         first = rs[0]
+        # the entrypoint is a table setting repeated on every row; a row may lack it
+        entries = Counter(r["entrypoint"] for r in rs if r["entrypoint"] is not None)
         out[name] = TableSpec(
             name=name,
             columns=tuple(cols),
             source_name=first["source_name"],
             endpoints=tuple(first["endpoint_name"].split("|")),
-            entrypoint=first["entrypoint"],
+            entrypoint=entries.most_common(1)[0][0] if entries else None,
         )
     return out
 
