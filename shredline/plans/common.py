@@ -29,9 +29,16 @@ def landed(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, table_path(folder, "landed_pages"))
 
 
+_SPEC_CACHE: dict[tuple[str, str], dict[str, TableSpec]] = {}
+
+
 def specs(spark: SparkSession, folder: str) -> dict[str, TableSpec]:
+    """The table models, read once per application and folder (a small config table)."""
     configure(spark)
-    return read_specs(spark, table_path(folder, "column_specs"))
+    key = (spark.sparkContext.applicationId, table_path(folder, "column_specs"))
+    if key not in _SPEC_CACHE:
+        _SPEC_CACHE[key] = read_specs(spark, key[1])
+    return _SPEC_CACHE[key]
 
 
 def good(spark: SparkSession, folder: str, *endpoints: str) -> DataFrame:
