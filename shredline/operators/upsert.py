@@ -66,11 +66,13 @@ def upsert(
     key: Sequence[str],
     columns: Sequence[str],
     now: Column,
+    flag: bool = False,
 ) -> DataFrame:
     """The new target after merging ``stage`` into ``target`` (see module notes).
 
     ``target`` must already hold every model column (see :func:`evolve`); ``stage`` holds
-    the model columns with one row per key (the grain audit guarantees it).
+    the model columns with one row per key (the grain audit guarantees it). With
+    ``flag``, a ``_changed`` column marks inserted and updated rows.
     """
     key = list(key)
     columns = list(columns)
@@ -90,6 +92,8 @@ def upsert(
     out += [F.when(in_t, F.col(f"t.{c}")).alias(c) for c in extra]
     out.append(F.when(in_t, F.col("t.etl_created_at")).otherwise(now).alias("etl_created_at"))
     out.append(F.when(changed, now).otherwise(F.col("t.etl_updated_at")).alias("etl_updated_at"))
+    if flag:
+        out.append(take_stage.alias("_changed"))
     return j.select(*out)
 
 

@@ -35,12 +35,17 @@ from ..operators.shred import records, shred_table
 from ..operators.upsert import conform, target_schema, upsert
 from ..session import run_folder
 from ..sinks.state import ResumeState
-from ..sinks.store import SnapshotStore, write_table
+from ..sinks.store import BUCKET, SnapshotStore, bucket_of, write_table
 from ..sources.landed import good_responses, run_time
 from ..sources.specs import EndpointSpec, TableSpec, endpoint_specs
 from . import common as C
 
 
+# Hash buckets of a target: a run rewrites only the buckets its keys touch. Size it so a
+# bucket holds a few hundred MB of the target.
+DEFAULT_BUCKETS = 64
+
+
 @dataclass
 class RunOutcome:
     source_name: str
@@ -89,8 +94,10 @@ class EndpointLoader:
         ep: EndpointSpec,
         audits: DataFrame | None = None,
         stage_root: str | None = None,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
+        self.buckets = buckets
         self.store = store
         self.ep = ep
         self.audits = audits
@@ -133,12 +140,9 @@ class EndpointLoader:
             # 4. publish every table together
             snapshots = {}
             for name, df in staged.items():
-                spec = ep.tables[name]
-                model = spec.schema()
-                current = self.store.read(name, target_schema(model, spec.key))
-                target = conform(current, model)
-                new = upsert(target, df.drop("_errors", "etl_row_hash"), spec.key, spec.column_names, now)
-                snapshots[name] = self.store.stage(name, new)
+                entry = self._merge(name, df.drop("_errors", "etl_row_hash"), now)
+                if entry is not None:
+                    snapshots[name] = entry
             self.store.publish(snapshots)
             if stop_before_commit:
                 raise AuditFailed("stopped", "stopped between publish and commit")
@@ -151,6 +155,39 @@ class EndpointLoader:
         finally:
             recs.unpersist()
 
+    def _merge(self, name: str, stage: DataFrame, now):
+        """Upsert one table; returns its new store entry, or None when nothing changed.
+
+        A bucketed target is read and rewritten only in the hash buckets that the stage
+        touches, and only buckets holding an inserted or updated row are written, so a
+        rerun with no changes writes nothing.
+        """
+        spec = self.ep.tables[name]
+        model = spec.schema()
+        schema = target_schema(model, spec.key)
+        key = list(spec.key)
+        if self.store.path(name) is not None and not self.store.is_bucketed(name):
+            target = conform(self.store.read(name), model)
+            return self.store.stage(name, upsert(target, stage, key, spec.column_names, now))
+        n = self.buckets
+        keyed = stage.withColumn(BUCKET, bucket_of(key, n))
+        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+        if not touched:
+            return None
+        if self.store.path(name) is None:
+            current = self.spark.createDataFrame([], schema)
+        else:
+            current = self.store.read_buckets(name, touched, schema)
+        target = conform(current, model)
+        merged = upsert(target, stage, key, spec.column_names, now, flag=True).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            changed = [r[0] for r in merged.where("_changed").select(bucket_of(key, n).alias("b")).distinct().collect()]
+            if not changed:
+                return None
+            return self.store.stage_buckets(name, merged.drop("_changed"), key, n, only=changed)
+        finally:
+            merged.unpersist()
+
     def _user_audits(self, staged: dict[str, DataFrame]) -> None:
         if self.audits is None:
             return
@@ -186,7 +223,8 @@ def replay(
     eps = endpoint_specs(spec_map)
     store = store or SnapshotStore(spark, run_folder(spark, "targets"))
     if initial:
-        store.publish({n: store.stage(n, df) for n, df in initial.items()})
+        store.publish({n: store.stage_buckets(n, df, spec_map[n].key, DEFAULT_BUCKETS)
+                       for n, df in initial.items()})
     landed = C.landed(spark, folder)
     outcomes = []
     for key in sorted(k for k in eps if k[1] in endpoints):

@@ -12,10 +12,19 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKET = "_bucket"
+
+
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    """The hash bucket of a row's key; the same key always lands in the same bucket."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     df.write.mode(mode).parquet(path)
@@ -64,9 +73,12 @@ class SnapshotStore:
     def tables(self) -> dict[str, str]:
         return dict(self._entries)
 
-    def path(self, name: str) -> str | None:
+    def path(self, name: str):
         return self._entries.get(name)
 
+    def is_bucketed(self, name: str) -> bool:
+        return isinstance(self._entries.get(name), dict)
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The published snapshot of a table; an absent table reads as empty with ``schema``."""
         p = self._entries.get(name)
@@ -74,8 +86,38 @@ class SnapshotStore:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
+        if isinstance(p, dict):
+            return self.read_buckets(name, None, schema)
         return self.spark.read.parquet(p)
 
+    def read_buckets(self, name: str, buckets: Sequence[int] | None, schema: T.StructType | None = None
+                     ) -> DataFrame:
+        """Rows of the given buckets of a bucketed table (all buckets for ``None``)."""
+        entry = self._entries[name]
+        parts = entry["parts"]
+        wanted = parts.keys() if buckets is None else [str(b) for b in buckets]
+        paths = sorted({parts[b] for b in wanted if b in parts})
+        if not paths:
+            return self.spark.createDataFrame([], schema or T.StructType.fromJson(json.loads(entry["schema"])))
+        return self.spark.read.parquet(*paths)
+
+    def stage_buckets(self, name: str, df: DataFrame, key: Sequence[str], buckets: int,
+                      only: Sequence[int] | None = None) -> dict:
+        """Write ``df`` (or its rows in buckets ``only``) one folder per bucket; returns the
+        table entry with those buckets replaced, still unseen until :meth:`publish`."""
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        rows = df.withColumn(BUCKET, bucket_of(key, buckets))
+        if only is not None:
+            rows = rows.where(F.col(BUCKET).isin(list(only)))
+        rows.repartition(F.col(BUCKET)).write.partitionBy(BUCKET).parquet(path)
+        written = only if only is not None else [
+            r[0] for r in rows.select(BUCKET).distinct().collect()]
+        current = self._entries.get(name)
+        parts = dict(current["parts"]) if isinstance(current, dict) else {}
+        for b in written:
+            parts[str(b)] = f"{path}/{BUCKET}={b}"
+        return {"buckets": buckets, "key": list(key), "parts": parts, "schema": df.schema.json()}
+
     def stage(self, name: str, df: DataFrame) -> str:
         """Write a snapshot that no reader sees until :meth:`publish` names it."""
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
@@ -85,7 +127,7 @@ class SnapshotStore:
     def publish(self, staged: dict[str, str], drop: tuple[str, ...] = ()) -> int:
         """Make staged snapshots visible together by writing the next manifest."""
         entries = dict(self._entries)
-        entries.update(staged)
+        entries.update(staged)  # a value is a snapshot folder or a bucketed table entry
         for name in drop:
             entries.pop(name, None)
         version = self.version + 1

@@ -86,3 +86,23 @@ def test_stop_before_commit_then_rerun_is_idempotent(spark):
     assert committed == {7: "u2"}
     # a resumed run reads from the committed page onward, keeping that page's items
     assert sorted(r.page_no for r in resume_from(pages, ResumeState(done).committed("src", "items")).collect()) == [2, 3]
+
+
+def test_unchanged_rerun_writes_nothing_and_updates_touch_one_bucket(spark):
+    store = SnapshotStore(spark, run_folder(spark, "t-buckets"))
+    many = [{"id": i, "name": f"n{i}"} for i in range(200)]
+    run1 = [(1, "items", 202601010000, 1, 1, "u1", 200, body(many))]
+    assert load(spark, store, run1, 202601010000).ok
+    before = dict(SnapshotStore(spark, store.root).path("items")["parts"])
+    assert len(before) > 1
+    assert load(spark, SnapshotStore(spark, store.root), run1, 202601010000).ok
+    assert SnapshotStore(spark, store.root).path("items")["parts"] == before
+    changed = [dict(x) for x in many]
+    changed[5]["name"] = "changed"
+    run2 = [(2, "items", 202602010000, 1, 1, "u1", 200, body(changed))]
+    assert load(spark, SnapshotStore(spark, store.root), run2, 202602010000).ok
+    after = SnapshotStore(spark, store.root).path("items")["parts"]
+    moved = [b for b in before if after[b] != before[b]]
+    assert len(moved) == 1
+    items = final(SnapshotStore(spark, store.root), ITEMS)
+    assert len(items) == 200 and (5, "changed") in items
