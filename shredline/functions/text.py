@@ -36,6 +36,11 @@ def normalized_name(c: Column) -> Column:
     return _normalize_name(c)
 
 
+def trim_space(c: Column) -> Column:
+    """Text without surrounding white space of any kind (tabs and Unicode spaces too)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 # Bytes left as they are in a URL component; every other byte is %XX (uppercase hex).
 URL_SAFE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-._~"
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.coerce import coerce_at, coerce_sql
+from ..functions.text import trim_space
 from ..functions.json_paths import array_at, is_object
 from ..operators.audit import AuditFailed
 from ..operators.shred import records, shred_table
@@ -148,7 +149,7 @@ def geo_country_counts(spark: SparkSession, folder: str) -> DataFrame:
 def input_ip_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Query-driving IP inputs deduplicated so each address is looked up once."""
     q = C.read_table(spark, folder, "query_inputs")
-    ip = F.trim(F.col("ip"))
+    ip = trim_space(F.col("ip"))
     return (
         q.where((F.col("kind") == "ip") & F.col("ip").isNotNull())
         .groupBy(ip.alias("ip"))
