@@ -119,7 +119,13 @@ def graphql_page_records(spark: SparkSession, folder: str) -> DataFrame:
     landed = C.landed(spark, folder).where(F.col("endpoint_name") == "characters")
     answers = good_responses(landed, ["characters"])
     requests = landed.select(*REQUEST_KEY).distinct()
-    missing = requests.join(answers.select(*REQUEST_KEY), list(REQUEST_KEY), "left_anti").limit(1).count()
+    a = answers.select(*REQUEST_KEY).alias("a")
+    r = requests.alias("r")
+    same = None
+    for k in REQUEST_KEY:
+        c = F.col(f"r.{k}").eqNullSafe(F.col(f"a.{k}"))
+        same = c if same is None else same & c
+    missing = r.join(a, same, "left_anti").limit(1).count()
     if missing:
         raise AuditFailed("scan", "a characters request never got a good answer")
     page = F.try_variant_get(F.try_parse_json(F.col("request_body")), "$.variables.page", "bigint")
@@ -146,6 +152,18 @@ def geo_country_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference SQL of input_ip_dedup over the query_inputs table.
+INPUT_IP_DEDUP_SQL = """
+SELECT regexp_replace(ip, '^\\s+|\\s+$', '', 'g') AS ip,
+       count(*)::BIGINT AS inputs,
+       min(input_id)::BIGINT AS first_input_id,
+       bool_or(active) AS any_active
+FROM query_inputs
+WHERE kind = 'ip' AND ip IS NOT NULL
+GROUP BY 1
+"""
+
+
 def input_ip_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Query-driving IP inputs deduplicated so each address is looked up once."""
     q = C.read_table(spark, folder, "query_inputs")
