@@ -72,7 +72,8 @@ def upsert(
 
     ``target`` must already hold every model column (see :func:`evolve`); ``stage`` holds
     the model columns with one row per key (the grain audit guarantees it). With
-    ``flag``, a ``_changed`` column marks inserted and updated rows.
+    ``flag``, an ``_action`` column says what happened to each row: ``inserted``,
+    ``updated``, ``unchanged`` or ``target_only``.
     """
     key = list(key)
     columns = list(columns)
@@ -93,7 +94,9 @@ def upsert(
     out.append(F.when(in_t, F.col("t.etl_created_at")).otherwise(now).alias("etl_created_at"))
     out.append(F.when(changed, now).otherwise(F.col("t.etl_updated_at")).alias("etl_updated_at"))
     if flag:
-        out.append(take_stage.alias("_changed"))
+        action = (F.when(~in_t, F.lit("inserted")).when(~in_s, F.lit("target_only"))
+                  .when(changed, F.lit("updated")).otherwise(F.lit("unchanged")))
+        out.append(action.alias("_action"))
     return j.select(*out)
 
 

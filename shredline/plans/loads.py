@@ -35,15 +35,15 @@ from ..operators.shred import records, shred_table
 from ..operators.upsert import conform, target_schema, upsert
 from ..session import run_folder
 from ..sinks.state import ResumeState
-from ..sinks.store import BUCKET, SnapshotStore, bucket_of, write_table
+from ..sinks.store import BUCKET, SnapshotStore, bucket_of, buckets_for, write_table
 from ..sources.landed import good_responses, run_time
 from ..sources.specs import EndpointSpec, TableSpec, endpoint_specs
 from . import common as C
 
 
-# Hash buckets of a target: a run rewrites only the buckets its keys touch. Size it so a
-# bucket holds a few hundred MB of the target.
-DEFAULT_BUCKETS = 64
+# Hash buckets of a new target: None sizes them from the rows of the first load (see
+# buckets_for); a run then rewrites only the buckets its keys touch.
+DEFAULT_BUCKETS: int | None = None
 
 
 @dataclass
@@ -66,8 +66,8 @@ def stage_frames(pages: DataFrame, ep: EndpointSpec) -> tuple[DataFrame, dict[st
     return recs, out
 
 
-def gate(stage: DataFrame, spec: TableSpec) -> tuple[int, int]:
-    """(invalid rows, rows whose key repeats or is NULL) in one aggregation."""
+def gate(stage: DataFrame, spec: TableSpec) -> tuple[int, int, int]:
+    """(invalid rows, rows whose key repeats or is NULL, all rows) in one aggregation."""
     key = list(spec.key)
     any_null = F.lit(False)
     for k in key:
@@ -80,8 +80,9 @@ def gate(stage: DataFrame, spec: TableSpec) -> tuple[int, int]:
     r = by_key.agg(
         F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"),
         F.coalesce(F.sum(F.when((F.col("n") > 1) | (F.col("nul") == 1), F.col("n"))), F.lit(0)).alias("dup"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
     ).first()
-    return int(r["bad"]), int(r["dup"])
+    return int(r["bad"]), int(r["dup"]), int(r["rows"])
 
 
 class EndpointLoader:
@@ -94,7 +95,7 @@ class EndpointLoader:
         ep: EndpointSpec,
         audits: DataFrame | None = None,
         stage_root: str | None = None,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.buckets = buckets
@@ -126,8 +127,9 @@ class EndpointLoader:
                 self.state.stage(ep.source_name, ep.endpoint_name, token, run_id)
             # 3. audits: validation and grain for every table, then user audits
             problems = {}
+            sizes = {}
             for name, df in staged.items():
-                bad, dup = gate(df, ep.tables[name])
+                bad, dup, sizes[name] = gate(df, ep.tables[name])
                 if bad:
                     problems.setdefault("validation", []).append(name)
                 elif dup:
@@ -140,7 +142,7 @@ class EndpointLoader:
             # 4. publish every table together
             snapshots = {}
             for name, df in staged.items():
-                entry = self._merge(name, df.drop("_errors", "etl_row_hash"), now)
+                entry = self._merge(name, df.drop("_errors", "etl_row_hash"), now, sizes[name])
                 if entry is not None:
                     snapshots[name] = entry
             self.store.publish(snapshots)
@@ -155,7 +157,7 @@ class EndpointLoader:
         finally:
             recs.unpersist()
 
-    def _merge(self, name: str, stage: DataFrame, now):
+    def _merge(self, name: str, stage: DataFrame, now, stage_rows: int):
         """Upsert one table; returns its new store entry, or None when nothing changed.
 
         A bucketed target is read and rewritten only in the hash buckets that the stage
@@ -169,7 +171,7 @@ class EndpointLoader:
         if self.store.path(name) is not None and not self.store.is_bucketed(name):
             target = conform(self.store.read(name), model)
             return self.store.stage(name, upsert(target, stage, key, spec.column_names, now))
-        n = self.buckets
+        n = self.store.buckets(name) or self.buckets or buckets_for(stage_rows)
         keyed = stage.withColumn(BUCKET, bucket_of(key, n))
         touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
         if not touched:
@@ -181,10 +183,11 @@ class EndpointLoader:
         target = conform(current, model)
         merged = upsert(target, stage, key, spec.column_names, now, flag=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            changed = [r[0] for r in merged.where("_changed").select(bucket_of(key, n).alias("b")).distinct().collect()]
+            changed = [r[0] for r in merged.where(F.col("_action").isin("inserted", "updated"))
+                       .select(bucket_of(key, n).alias("b")).distinct().collect()]
             if not changed:
                 return None
-            return self.store.stage_buckets(name, merged.drop("_changed"), key, n, only=changed)
+            return self.store.stage_buckets(name, merged.drop("_action"), key, n, only=changed)
         finally:
             merged.unpersist()
 
@@ -223,7 +226,7 @@ def replay(
     eps = endpoint_specs(spec_map)
     store = store or SnapshotStore(spark, run_folder(spark, "targets"))
     if initial:
-        store.publish({n: store.stage_buckets(n, df, spec_map[n].key, DEFAULT_BUCKETS)
+        store.publish({n: store.stage_buckets(n, df, spec_map[n].key, buckets_for(df.count()))
                        for n, df in initial.items()})
     landed = C.landed(spark, folder)
     outcomes = []

@@ -19,6 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_bucket"
+# Rows per hash bucket when a bucketed table is created (a few hundred MB of wide rows).
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
+
+
+def buckets_for(rows: int) -> int:
+    """Bucket count for a new table of ``rows`` rows: a power of two, 1..MAX_BUCKETS."""
+    need = max(1, -(-rows // ROWS_PER_BUCKET))
+    n = 1
+    while n < need and n < MAX_BUCKETS:
+        n *= 2
+    return n
 
 
 def bucket_of(key: Sequence[str], buckets: int) -> Column:
@@ -79,6 +91,10 @@ class SnapshotStore:
     def is_bucketed(self, name: str) -> bool:
         return isinstance(self._entries.get(name), dict)
 
+    def buckets(self, name: str) -> int | None:
+        e = self._entries.get(name)
+        return e["buckets"] if isinstance(e, dict) else None
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The published snapshot of a table; an absent table reads as empty with ``schema``."""
         p = self._entries.get(name)

@@ -152,10 +152,10 @@ def streaming_charges_upsert(spark: SparkSession, folder: str) -> DataFrame:
     spec = C.specs(spark, folder)["charges"]
     root = run_folder(spark, "charges-stream")
     store = SnapshotStore(spark, f"{root}/store")
-    from ..plans.loads import DEFAULT_BUCKETS
+    from ..sinks.store import buckets_for
 
     initial = conform(C.read_table(spark, folder, "charge_store"), spec.schema())
-    store.publish({"charges": store.stage_buckets("charges", initial, spec.key, DEFAULT_BUCKETS)})
+    store.publish({"charges": store.stage_buckets("charges", initial, spec.key, buckets_for(initial.count()))})
     charges_upsert(spark, folder, store, f"{root}/_checkpoint").awaitTermination()
     final = SnapshotStore(spark, store.root).read("charges", target_schema(spec.schema(), spec.key))
     return final.select(*spec.column_names, "etl_created_at", "etl_updated_at")

@@ -27,9 +27,9 @@ def body(items, nxt=None):
     return json.dumps({"results": items, "next_url": nxt})
 
 
-def load(spark, store, rows, run_id, **kw):
+def load(spark, store, rows, run_id, buckets=None, **kw):
     pages = good_responses(pages_frame(spark, rows), ["items"])
-    loader = EndpointLoader(spark, store, EP)
+    loader = EndpointLoader(spark, store, EP, buckets=buckets)
     return loader.run(pages.where(F.col("run_id") == run_id), run_id, **kw)
 
 
@@ -92,17 +92,26 @@ def test_unchanged_rerun_writes_nothing_and_updates_touch_one_bucket(spark):
     store = SnapshotStore(spark, run_folder(spark, "t-buckets"))
     many = [{"id": i, "name": f"n{i}"} for i in range(200)]
     run1 = [(1, "items", 202601010000, 1, 1, "u1", 200, body(many))]
-    assert load(spark, store, run1, 202601010000).ok
+    assert load(spark, store, run1, 202601010000, buckets=8).ok
     before = dict(SnapshotStore(spark, store.root).path("items")["parts"])
     assert len(before) > 1
-    assert load(spark, SnapshotStore(spark, store.root), run1, 202601010000).ok
+    assert load(spark, SnapshotStore(spark, store.root), run1, 202601010000, buckets=8).ok
     assert SnapshotStore(spark, store.root).path("items")["parts"] == before
     changed = [dict(x) for x in many]
     changed[5]["name"] = "changed"
     run2 = [(2, "items", 202602010000, 1, 1, "u1", 200, body(changed))]
-    assert load(spark, SnapshotStore(spark, store.root), run2, 202602010000).ok
+    assert load(spark, SnapshotStore(spark, store.root), run2, 202602010000, buckets=8).ok
     after = SnapshotStore(spark, store.root).path("items")["parts"]
     moved = [b for b in before if after[b] != before[b]]
     assert len(moved) == 1
     items = final(SnapshotStore(spark, store.root), ITEMS)
     assert len(items) == 200 and (5, "changed") in items
+
+
+def test_bucket_count_follows_table_size():
+    from shredline.sinks.store import MAX_BUCKETS, ROWS_PER_BUCKET, buckets_for
+
+    assert buckets_for(0) == 1
+    assert buckets_for(ROWS_PER_BUCKET) == 1
+    assert buckets_for(ROWS_PER_BUCKET * 3) == 4
+    assert buckets_for(ROWS_PER_BUCKET * 10**6) == MAX_BUCKETS
