@@ -197,6 +197,7 @@ class Pagination:
     * ``cursor``: ``cursor_param`` = value at ``next_cursor_key`` (``data[-1].id``).
     * ``next_url``: follow the URL at ``next_url_key``.
     * ``graphql_page``: POST ``{query, variables}`` with ``variables[page_var]`` = 1, 2, ...
+    * ``page_number``: ``page_param`` = 1, 2, ... until a page has no items.
     """
 
     kind: str = "single"
@@ -209,6 +210,7 @@ class Pagination:
     initial_value: str | None = None
     next_url_key: str = "next_url"
     page_var: str = "page"
+    page_param: str = "page"
     stop_statuses: tuple[int, ...] = (400,)
     max_pages: int = 1_000_000
 
@@ -238,7 +240,11 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
     url = seed.get("url") or endpoint.url
     token = seed.get("token", p.initial_value)
     offset = int(token) if p.kind == "offset" and token is not None else p.start_offset
-    page = int(token) if p.kind == "graphql_page" and token is not None else 1
+    # strided offset scans: this walk reads pages phase, phase + stride, ... of the chain
+    stride = int(seed.get("stride") or 1)
+    if p.kind == "offset" and p.limit is not None:
+        offset += int(seed.get("phase") or 0) * p.limit
+    page = int(token) if p.kind in ("graphql_page", "page_number") and token is not None else 1
     seen: set[str] = set()
     for page_no in range(1, p.max_pages + 1):
         body = None
@@ -252,6 +258,8 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
         elif p.kind == "graphql_page":
             req_url = url
             body = json.dumps({"query": endpoint.graphql_query, "variables": {p.page_var: page}})
+        elif p.kind == "page_number":
+            req_url = with_params(url, {**params, p.page_param: page})
         else:
             req_url = with_params(url, params)
             if endpoint.graphql_query is not None:
@@ -275,7 +283,7 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
                 nxt = path_value(doc, p.next_url_key)
             elif p.kind == "offset":
                 nxt = offset + len(items)
-            elif p.kind == "graphql_page":
+            elif p.kind in ("graphql_page", "page_number"):
                 nxt = page + 1
         yield {
             "page_no": page_no, "url": req_url, "request_body": body, "status": status, "body": text,
@@ -297,8 +305,8 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
         elif p.kind == "next_url":
             url = key
         elif p.kind == "offset":
-            offset = int(nxt)
-        elif p.kind == "graphql_page":
+            offset = int(nxt) if stride == 1 else offset + stride * (p.limit or len(items))
+        elif p.kind in ("graphql_page", "page_number"):
             page = int(nxt)
 
 
@@ -315,7 +323,7 @@ def scan(
     object as text). Each partition walks its chains one after another, so the number
     of partitions caps the requests in flight against the API.
     """
-    cols = [c for c in ("chain_id", "url", "token", "params") if c in seeds.columns]
+    cols = [c for c in ("chain_id", "url", "token", "params", "phase", "stride") if c in seeds.columns]
     s = seeds.select(*cols)
     if partitions:
         s = s.repartition(partitions, "chain_id")
@@ -329,8 +337,14 @@ def scan(
                     "url": row.get("url"),
                     "token": row.get("token"),
                     "params": json.loads(row["params"]) if row.get("params") else None,
+                    "phase": row.get("phase"),
+                    "stride": row.get("stride"),
                 }
+                stride = int(row.get("stride") or 1)
                 for page in walk_chain(endpoint, seed, tr, retry):
+                    if stride > 1:
+                        # page numbers of the whole chain, not of this strided walk
+                        page["page_no"] = (page["page_no"] - 1) * stride + int(row.get("phase") or 0) + 1
                     out.append({"chain_id": row["chain_id"], **page})
             if out:
                 yield pd.DataFrame(out)
@@ -338,6 +352,28 @@ def scan(
     return s.mapInPandas(run, PAGE_SCHEMA)
 
 
+def offset_scan(
+    seeds: DataFrame,
+    endpoint: Endpoint,
+    concurrency: int = 5,
+    transport: Callable[[dict], dict] | None = None,
+    retry: RetryPolicy = RetryPolicy(),
+) -> DataFrame:
+    """An offset-paged scan with ``concurrency`` requests in flight per chain.
+
+    Each chain is split into ``concurrency`` strided walks (pages ``i``, ``i + n``,
+    ``i + 2n``, ...) run by separate tasks; each walk stops at its first short or empty
+    page. Against a well-behaved API this returns the same pages as a sequential walk,
+    for at most one extra request per walk.
+    """
+    strided = (
+        seeds.select("*", F.explode(F.sequence(F.lit(0), F.lit(concurrency - 1))).alias("phase"))
+        .withColumn("stride", F.lit(concurrency))
+        .repartition("chain_id", "phase")
+    )
+    return scan(strided, endpoint, transport, retry)
+
+
 def path_requests(driving: DataFrame, template: str) -> DataFrame:
     """One request per driving row, ``{column}`` slots in the URL filled with the row's
     values, each percent-encoded as a path component."""

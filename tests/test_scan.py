@@ -171,3 +171,21 @@ def test_query_driven_requests(spark):
                     3: "https://api.example/10.0.0.1/geo"}
     params = {r.input_id: r.url for r in param_requests(drive, "https://api.example/lookup", ["ip"]).collect()}
     assert params[2] == "https://api.example/lookup?ip=a%20b%2Fc~"
+
+
+def test_offset_scan_strided_walks_cover_the_chain(spark):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from shredline.sources.scan import offset_scan
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    seeds = spark.createDataFrame([(1,)], "chain_id long")
+    ep = Endpoint("https://api.example/items", "items", pagination=Pagination("offset", limit=5))
+    pages = offset_scan(seeds, ep, concurrency=2, transport=offset_api, retry=NO_WAIT).collect()
+    skips = sorted(int(query(p.url)["skip"]) for p in pages)
+    assert skips == [0, 5, 10, 15]
+    items = sorted(i["id"] for p in pages for i in json.loads(p.body)["items"])
+    assert items == list(range(1, 13))
+    assert sorted(p.page_no for p in pages) == [1, 2, 3, 4]
