@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .ranking import top_k_per_group
+
 
 class AuditFailed(RuntimeError):
     """Raised by a load when a validation or audit gate fails."""
@@ -69,8 +71,9 @@ def duplicate_keys(df: DataFrame, key: Sequence[str], limit: int = 5, per: Seque
     order = [F.col("duplicate_count").desc()] + [F.col(k).asc_nulls_first() for k in key]
     if not per:
         return counts.orderBy(*order).limit(limit)
-    w = Window.partitionBy(*per).orderBy(*order)
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= limit).drop("_r")
+    # a run may hold many repeated keys: rank within hash slices first, then per run
+    ranked = top_k_per_group(counts, list(per), order, limit, rank_col="_r", spread_key=F.xxhash64(*key))
+    return ranked.drop("_r")
 
 
 def _check_passed(value: Column, dtype: str) -> Column:
@@ -93,6 +96,7 @@ def sql_audit(spark: SparkSession, table_name: str, audit_sql: str, view_prefix:
     first = res.limit(1)
     names = res.columns
     dtypes = dict(res.dtypes)
+
     def text(n: str) -> Column:
         # decimals (from AVG over literals, for example) read as plain numbers
         if dtypes[n].startswith("decimal"):

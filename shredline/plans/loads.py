@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import row_hash_bytes
@@ -338,10 +338,11 @@ def load_all_endpoints(spark: SparkSession, folder: str) -> DataFrame:
 def last_nonempty_urls(pages: DataFrame, entrypoint: str) -> DataFrame:
     """Per (run, chain): URL of the highest-numbered good page with items."""
     items = F.coalesce(F.size(array_at(F.col("doc"), dotted_to_jsonpath(entrypoint))), F.lit(0))
-    nonempty = pages.where(items > 0)
-    w = Window.partitionBy("run_id", "chain_id").orderBy(F.col("page_no").desc(), F.col("fetched_at").desc())
-    return nonempty.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        "run_id", "chain_id", F.col("url").alias("watermark"))
+    # the body is dropped before the aggregate: a long chain is a partial aggregate of
+    # small rows, not a sort of its pages in one task
+    nonempty = pages.where(items > 0).select("run_id", "chain_id", "page_no", "fetched_at", "url")
+    return nonempty.groupBy("run_id", "chain_id").agg(
+        F.max_by("url", F.struct("page_no", "fetched_at")).alias("watermark"))
 
 
 def resume_from(pages: DataFrame, committed: DataFrame | None) -> DataFrame:

@@ -63,9 +63,10 @@ def offset_scan_requests(
 
 
 def _first_urls(req: DataFrame) -> DataFrame:
-    w = Window.partitionBy("run_id", "chain_id").orderBy("page_no", "fetched_at")
-    return req.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        "run_id", "chain_id", F.col("url").alias("start_url"))
+    """The URL each chain's run starts at. An aggregate over metadata only, so a chain
+    holding a large share of all pages costs one partial aggregate, not one big task."""
+    return req.groupBy("run_id", "chain_id").agg(
+        F.min_by("url", F.struct("page_no", "fetched_at")).alias("start_url"))
 
 
 def cursor_scan_walk(spark: SparkSession, folder: str) -> DataFrame:
