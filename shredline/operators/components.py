@@ -2,10 +2,12 @@
 
 Nodes on side ``a`` (for example customers) link through shared values on side ``b``
 (for example cards). Each round sends every ``a`` label to its ``b`` values and back,
-keeping the minimum, until no label changes. Only edges move: no pairs of ``a`` nodes
-are ever built, so a ``b`` value shared by a huge number of nodes costs one aggregate
-(with map-side partial aggregation), not a quadratic blow-up. Lineage is cut every
-round with a reliable checkpoint in the session's checkpoint folder.
+keeping the minimum, then lets each node jump to its label's label, until no label
+changes. Only edges move: no pairs of ``a`` nodes are ever built, so a ``b`` value
+shared by a huge number of nodes costs one aggregate (with map-side partial
+aggregation), not a quadratic blow-up; a label shared by a whole component is a hot
+join key that adaptive execution splits. Lineage is cut every round with a reliable
+checkpoint in the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -29,11 +31,14 @@ def connected_components(
     for _ in range(max_rounds):
         via_b = edges.join(labels, "a").groupBy("b").agg(F.min("label").alias("bl"))
         back = edges.join(via_b, "b").groupBy("a").agg(F.min("bl").alias("m"))
-        new = (
-            labels.join(back, "a", "left")
-            .select("a", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
+        spread = labels.join(back, "a", "left").select(
+            "a", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
+        # shortcut: a node also takes its label's own label, so long paths collapse in
+        # about log(diameter) rounds instead of one hop per round
+        hop = spread.select(F.col("a").alias("label"), F.col("label").alias("ll"))
+        new = spread.join(hop, "label", "left").select(
+            "a", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")
+        ).checkpoint()
         changed = (
             new.alias("n").join(labels.alias("o"), "a")
             .where(F.col("n.label") != F.col("o.label"))
