@@ -87,8 +87,13 @@ def shred_table(
     keep: tuple[str, ...] = ("run_id", "page_id"),
     with_errors: bool = True,
     with_positions: bool = False,
+    with_types: bool = False,
 ) -> DataFrame:
-    """Shred records into one typed table per the spec (see module notes)."""
+    """Shred records into one typed table per the spec (see module notes).
+
+    With ``with_types``, each column also gets ``_type_<column>``: the JSON type of the
+    value as it arrived (``schema_of_variant``; NULL when the path is missing).
+    """
     grain = spec.grain
     keep = tuple(c for c in keep if c in recs.columns)
     df = recs.where(is_object(F.col("rec"))).select(*keep, "position", F.col("rec").alias("_e0"))
@@ -108,10 +113,16 @@ def shred_table(
         out += [F.col("position").alias("_pos0")] + [F.col(f"_pos{i}") for i in range(1, len(grain) + 1)]
     errs = []
     for c in spec.columns:
-        value, error = _leaf_sql(f"_e{len(c.unnest_prefix())}", c)
+        base = f"_e{len(c.unnest_prefix())}"
+        value, error = _leaf_sql(base, c)
         out.append(F.expr(f"CAST(({value}) AS {c.data_type})").alias(c.name))
         if with_errors:
             errs.append(F.expr(error).alias(f"_err_{c.name}"))
+        if with_types:
+            leaf = c.leaf
+            if c.is_text_array:
+                leaf = leaf[:-1] + (Step(leaf[-1].key, leaf[-1].indexes[:-1]),)
+            out.append(F.expr(f"schema_of_variant({at_path(base, steps_to_jsonpath(leaf))})").alias(f"_type_{c.name}"))
     typed = df.select(*out, *errs)
     if not with_errors:
         return typed

@@ -111,3 +111,20 @@ def test_entrypoint_shapes(spark):
     docs = [{"result": {"id": 1}}, {"result": None}, {"other": 1}, {"result": [{"id": 2}, {"id": 3}]}, '{"result": ']
     recs = recs_of(spark, docs, "result")
     assert recs.count() == 3
+
+
+def test_json_types_as_they_arrived(spark):
+    from shredline.plans.quality import json_type_name
+
+    spec = TableSpec("t", (
+        col("id", "root.id", "bigint", 1, key=True), col("price", "root.price", "double", 2, nullable=True),
+        col("tags", "root.tags[*]", "string", 3, nullable=True),
+    ))
+    docs = [[{"id": 1, "price": "12.5", "tags": ["a"]}, {"id": "2", "price": None}, {"id": 3, "price": 4, "tags": "x"}]]
+    rows = shred_table(recs_of(spark, docs), spec, keep=(), with_errors=False, with_types=True)
+    got = sorted(
+        (r.id, r.p, r.t) for r in rows.select(
+            "id", json_type_name(F.col("_type_price")).alias("p"), json_type_name(F.col("_type_tags")).alias("t")
+        ).collect()
+    )
+    assert got == [(1, "text", "array"), (2, "null", "missing"), (3, "number", "text")]
