@@ -1,8 +1,7 @@
 """Column expressions that read declared JSON paths out of a variant.
 
-All of these stay in the JVM: a path becomes ``variant_get`` with a ``$``-path, an
-unnest becomes ``posexplode`` over ``array<variant>``, and a scalar array kept as text
-becomes ``to_json`` over its elements.
+All of these stay in the JVM: a path becomes ``variant_get`` with a ``$``-path and an
+unnest becomes ``posexplode`` over ``array<variant>``.
 """
 
 from __future__ import annotations
@@ -61,16 +60,3 @@ def is_object(v: Column) -> Column:
     """True when the variant is a JSON object (cheap: no schema is built)."""
     return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
-
-def json_type(v: Column) -> Column:
-    """JSON-level type tag of a scalar variant: STRING, BIGINT, DECIMAL(..), DOUBLE,
-    BOOLEAN, VOID (JSON null), OBJECT<..>, ARRAY<..>; NULL when missing."""
-    return F.schema_of_variant(v)
-
-
-def array_as_json_text(v: Column, jsonpath: str) -> Column:
-    """A scalar array stored as one text value: ``["a", "b"]``; ``[]`` when empty,
-    NULL when missing. Elements keep their JSON form and non-ASCII text as is."""
-    arr = array_at(v, jsonpath)
-    joined = F.array_join(F.transform(arr, lambda x: F.to_json(x)), ", ")
-    return F.when(arr.isNull(), F.lit(None).cast("string")).otherwise(F.concat(F.lit("["), joined, F.lit("]")))

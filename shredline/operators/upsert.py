@@ -18,9 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ETL_COLUMNS = ("etl_row_hash", "etl_created_at", "etl_updated_at")
-
-
 def target_schema(model: T.StructType, key: Sequence[str], with_hash: bool = False) -> T.StructType:
     """Target columns: the model's, then ``etl_row_hash`` (optional), ``etl_created_at``
     and ``etl_updated_at``. Key columns are never nullable."""

@@ -46,28 +46,6 @@ def good(spark: SparkSession, folder: str, *endpoints: str) -> DataFrame:
     return good_responses(landed(spark, folder), endpoints)
 
 
-# Entry points of the endpoints, used where no table model names them.
-ENTRYPOINTS = {
-    "posts": None,
-    "products": "products",
-    "charges": "data",
-    "tickers": "results",
-    "onecall": None,
-    "characters": "data.characters.results",
-    "invoices": "invoices",
-    "lookup_path": "result",
-    "lookup_params": "result",
-}
-
-
-def endpoint_records(spark: SparkSession, folder: str, *endpoints: str) -> DataFrame:
-    """Records of good answers of endpoints that share one entrypoint."""
-    eps = {ENTRYPOINTS[e] for e in endpoints}
-    if len(eps) != 1:
-        raise ValueError("endpoints with different entrypoints")
-    return records(good(spark, folder, *endpoints), eps.pop())
-
-
 def stage(
     spark: SparkSession,
     folder: str,

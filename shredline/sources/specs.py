@@ -221,7 +221,3 @@ def endpoint_specs(tables: dict[str, TableSpec]) -> dict[tuple[str, str], Endpoi
             e = out.setdefault(key, EndpointSpec(t.source_name, ep, t.entrypoint))
             e.tables[t.name] = t
     return out
-
-
-def tables_for(tables: dict[str, TableSpec], endpoint_name: str) -> dict[str, TableSpec]:
-    return {n: t for n, t in tables.items() if endpoint_name in t.endpoints}

@@ -77,8 +77,8 @@ def _publish_each_batch(store: SnapshotStore, name: str):
     return publish
 
 
-def window_report(stream: DataFrame, duration: str, store: SnapshotStore, name: str, checkpoint: str,
-                  extra=None) -> StreamingQuery:
+def window_report(stream: DataFrame, duration: str, store: SnapshotStore, name: str,
+                  checkpoint: str) -> StreamingQuery:
     d = deduplicated(stream)
     failed = ~F.col("status").isin(200, 400)
     agg = d.groupBy("endpoint_name", F.window("fetched_at", duration).alias("w")).agg(
