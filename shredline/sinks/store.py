@@ -140,6 +140,17 @@ class SnapshotStore:
         write_table(df, path)
         return path
 
+    def compact(self, name: str) -> dict:
+        """Rewrite a bucketed table so each bucket is one folder again.
+
+        Runs leave each rewritten bucket in its own version folder; after many runs a
+        table spans many folders. Compaction reads every bucket once and writes them all
+        into a single new version; publish the returned entry to switch readers over.
+        """
+        entry = self._entries[name]
+        rows = self.read_buckets(name, None)
+        return self.stage_buckets(name, rows, entry["key"], entry["buckets"])
+
     def publish(self, staged: dict[str, str], drop: tuple[str, ...] = ()) -> int:
         """Make staged snapshots visible together by writing the next manifest."""
         entries = dict(self._entries)

@@ -115,3 +115,18 @@ def test_bucket_count_follows_table_size():
     assert buckets_for(ROWS_PER_BUCKET) == 1
     assert buckets_for(ROWS_PER_BUCKET * 3) == 4
     assert buckets_for(ROWS_PER_BUCKET * 10**6) == MAX_BUCKETS
+
+
+def test_compaction_keeps_rows_and_uses_one_version(spark):
+    store = SnapshotStore(spark, run_folder(spark, "t-compact"))
+    rows1 = [(1, "items", 202601010000, 1, 1, "u1", 200, body([{"id": i, "name": "a"} for i in range(50)]))]
+    rows2 = [(2, "items", 202602010000, 1, 1, "u1", 200, body([{"id": 3, "name": "b"}]))]
+    assert load(spark, store, rows1, 202601010000, buckets=8).ok
+    assert load(spark, SnapshotStore(spark, store.root), rows2, 202602010000, buckets=8).ok
+    s = SnapshotStore(spark, store.root)
+    before = final(s, ITEMS)
+    assert len({p.rsplit("/", 1)[0] for p in s.path("items")["parts"].values()}) == 2
+    s.publish({"items": s.compact("items")})
+    after = SnapshotStore(spark, store.root)
+    assert len({p.rsplit("/", 1)[0] for p in after.path("items")["parts"].values()}) == 1
+    assert final(after, ITEMS) == before
