@@ -59,6 +59,44 @@ def latest_per_request(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+# Most requests are answered once; repeated requests (retries, copies) are resolved by a
+# shuffle of their rows only, when their keys fit a broadcast of this many rows.
+REPEATED_KEYS_BROADCAST_LIMIT = 2_000_000
+
+
+def _null_safe(keys, left: str, right: str) -> Column:
+    cond = None
+    for k in keys:
+        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def dedup_repeated(candidates: DataFrame, meta: DataFrame, keys: tuple[str, ...], resolve,
+                   limit: int | None = None) -> DataFrame:
+    """Resolve groups of ``keys`` that occur more than once with ``resolve``, and pass
+    every other row through untouched.
+
+    ``meta`` holds the key columns of (a superset of) the candidate rows, read without
+    the bodies. Keys seen more than once are counted first; when they fit ``limit`` they
+    are broadcast, rows of unique keys skip the shuffle entirely and only rows of
+    repeated keys are shuffled and resolved. Beyond the limit, every row is resolved.
+    """
+    limit = REPEATED_KEYS_BROADCAST_LIMIT if limit is None else limit
+    repeated = meta.groupBy(*keys).count().where("count > 1").select(*keys)
+    n = repeated.count()
+    if n == 0:
+        return candidates
+    if n > limit:
+        return resolve(candidates)
+    rep = F.broadcast(repeated).alias("r")
+    c = candidates.alias("c")
+    cond = _null_safe(keys, "c", "r")
+    once = c.join(rep, cond, "left_anti")
+    many = c.join(rep, cond, "left_semi")
+    return once.unionByName(resolve(many))
+
+
 def good_responses(
     landed: DataFrame,
     endpoints: Iterable[str] | None = None,
@@ -68,22 +106,24 @@ def good_responses(
     """Shreddable answers of the given endpoints, one per request.
 
     Returns the landed metadata columns plus ``doc`` (variant). The endpoint filter
-    and column selection reach the Parquet scan; the body is parsed once.
+    and column selection reach the Parquet scan; the body is parsed once, and only the
+    rows of requests answered more than once are shuffled (see :func:`dedup_repeated`).
     """
     df = landed
     if endpoints is not None:
         df = df.where(F.col("endpoint_name").isin(list(endpoints)))
     if source_name is not None:
         df = df.where(F.col("source_name") == source_name)
-    df = df.where(F.col("status") == 200).where(F.col("body").isNotNull())
+    df = df.where(F.col("status") == 200)
+    # keys only, no bodies: a superset of the good answers, enough to find repeats
+    meta = df.select(*REQUEST_KEY, "page_id")
+    df = df.where(F.col("body").isNotNull())
     df = df.select(*META_COLUMNS, parsed_doc(F.col("body")).alias("doc"))
     df = df.where(is_good(F.col("status"), F.col("doc")))
     if latest:
         # copies of a page_id share fetched_at, so this also keeps each page once
-        df = latest_per_request(df)
-    else:
-        df = df.dropDuplicates(["page_id"])
-    return df
+        return dedup_repeated(df, meta, REQUEST_KEY, latest_per_request)
+    return dedup_repeated(df, meta, ("page_id",), lambda d: d.dropDuplicates(["page_id"]))
 
 
 def run_time(run_id: Column) -> Column:

@@ -42,3 +42,22 @@ def test_run_time_is_utc(spark):
 
     r = spark.range(1).select(run_time(F.lit(202612150230)).alias("t")).first()
     assert r.t.replace(tzinfo=None) == dt.datetime(2026, 12, 15, 2, 30)
+
+
+def test_repeated_requests_resolved_with_or_without_broadcast(spark):
+    from shredline.sources import landed as L
+
+    rows = [(i, "e", 1, 1, i, f"u{i}", 200, '{"a": 1}', T + dt.timedelta(minutes=i)) for i in range(1, 30)]
+    # the same request answered three times, and a copy of one page
+    rows += [(100, "e", 1, 1, 1, "u1", 200, '{"a": 2}', T + dt.timedelta(hours=2)),
+             (101, "e", 1, 1, 1, "u1", 200, '{"a": 3}', T + dt.timedelta(hours=1)),
+             (5, "e", 1, 1, 5, "u5", 200, '{"a": 1}', T + dt.timedelta(minutes=5))]
+    df = pages_frame(spark, rows)
+    with_broadcast = sorted(r.page_id for r in good_responses(df).collect())
+    old = L.REPEATED_KEYS_BROADCAST_LIMIT
+    try:
+        L.REPEATED_KEYS_BROADCAST_LIMIT = 0
+        without = sorted(r.page_id for r in L.good_responses(df).collect())
+    finally:
+        L.REPEATED_KEYS_BROADCAST_LIMIT = old
+    assert with_broadcast == without == sorted([i for i in range(2, 30)] + [100])
