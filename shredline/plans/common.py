@@ -6,6 +6,9 @@ Every job takes the folder that holds the input tables (one Parquet dataset per
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,3 +87,18 @@ def charges(spark: SparkSession, folder: str, spec_map: dict[str, TableSpec] | N
         rows, ["id"],
         [F.col("run_id").desc(), F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("position").desc()],
     )
+
+
+@contextmanager
+def persisted(df: DataFrame):
+    """``df`` kept (memory, spilling to disk) for the block, so several plans read it once."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A small result computed now (for reports whose inputs are released afterwards)."""
+    return spark.createDataFrame(df.collect(), df.schema)

@@ -73,28 +73,29 @@ def _null_safe(keys, left: str, right: str) -> Column:
 
 
 def dedup_repeated(candidates: DataFrame, meta: DataFrame, keys: tuple[str, ...], resolve,
-                   limit: int | None = None) -> DataFrame:
-    """Resolve groups of ``keys`` that occur more than once with ``resolve``, and pass
-    every other row through untouched.
+                   prepare=lambda d: d, limit: int | None = None) -> DataFrame:
+    """``prepare`` every row once, then ``resolve`` only groups of ``keys`` that occur
+    more than once.
 
     ``meta`` holds the key columns of (a superset of) the candidate rows, read without
     the bodies. Keys seen more than once are counted first; when they fit ``limit`` they
-    are broadcast, rows of unique keys skip the shuffle entirely and only rows of
-    repeated keys are shuffled and resolved. Beyond the limit, every row is resolved.
+    are broadcast: rows of unique keys are prepared and passed through with no shuffle,
+    and only rows of repeated keys are shuffled and resolved. Beyond the limit, every
+    row is resolved. Rows are split before ``prepare``, so each is prepared once.
     """
     limit = REPEATED_KEYS_BROADCAST_LIMIT if limit is None else limit
     repeated = meta.groupBy(*keys).count().where("count > 1").select(*keys)
     n = repeated.count()
     if n == 0:
-        return candidates
+        return prepare(candidates)
     if n > limit:
-        return resolve(candidates)
+        return resolve(prepare(candidates))
     rep = F.broadcast(repeated).alias("r")
     c = candidates.alias("c")
     cond = _null_safe(keys, "c", "r")
-    once = c.join(rep, cond, "left_anti")
-    many = c.join(rep, cond, "left_semi")
-    return once.unionByName(resolve(many))
+    once = prepare(c.join(rep, cond, "left_anti"))
+    many = resolve(prepare(c.join(rep, cond, "left_semi")))
+    return once.unionByName(many)
 
 
 def good_responses(
@@ -117,13 +118,15 @@ def good_responses(
     df = df.where(F.col("status") == 200)
     # keys only, no bodies: a superset of the good answers, enough to find repeats
     meta = df.select(*REQUEST_KEY, "page_id")
-    df = df.where(F.col("body").isNotNull())
-    df = df.select(*META_COLUMNS, parsed_doc(F.col("body")).alias("doc"))
-    df = df.where(is_good(F.col("status"), F.col("doc")))
+
+    def parse_good(d: DataFrame) -> DataFrame:
+        d = d.where(F.col("body").isNotNull()).select(*META_COLUMNS, parsed_doc(F.col("body")).alias("doc"))
+        return d.where(is_good(F.col("status"), F.col("doc")))
+
     if latest:
         # copies of a page_id share fetched_at, so this also keeps each page once
-        return dedup_repeated(df, meta, REQUEST_KEY, latest_per_request)
-    return dedup_repeated(df, meta, ("page_id",), lambda d: d.dropDuplicates(["page_id"]))
+        return dedup_repeated(df, meta, REQUEST_KEY, latest_per_request, parse_good)
+    return dedup_repeated(df, meta, ("page_id",), lambda d: d.dropDuplicates(["page_id"]), parse_good)
 
 
 def run_time(run_id: Column) -> Column:
