@@ -172,14 +172,16 @@ class EndpointLoader:
             target = conform(self.store.read(name), model)
             return self.store.stage(name, upsert(target, stage, key, spec.column_names, now))
         n = self.store.buckets(name) or self.buckets or buckets_for(stage_rows)
-        keyed = stage.withColumn(BUCKET, bucket_of(key, n))
-        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-        if not touched:
+        if stage_rows == 0:
             return None
         if self.store.path(name) is None:
-            current = self.spark.createDataFrame([], schema)
-        else:
-            current = self.store.read_buckets(name, touched, schema)
+            # a new target: every staged row is an insert, nothing to read or compare
+            created = stage.select(*spec.column_names, now.alias("etl_created_at"),
+                                   F.lit(None).cast("timestamp").alias("etl_updated_at"))
+            return self.store.stage_buckets(name, created, key, n)
+        keyed = stage.withColumn(BUCKET, bucket_of(key, n))
+        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+        current = self.store.read_buckets(name, touched, schema)
         target = conform(current, model)
         merged = upsert(target, stage, key, spec.column_names, now, flag=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
