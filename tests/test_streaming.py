@@ -28,3 +28,30 @@ def test_ingest_once_across_restarts(spark):
     run()
     got = sorted(r.page_id for r in spark.read.parquet(os.path.join(out, "data")).collect())
     assert got == [1, 2, 3, 4, 5]
+
+
+def test_window_report_counts_late_rows_in_their_own_hour(spark):
+    from shredline.session import run_folder
+    from shredline.sinks.store import SnapshotStore
+    from shredline.streaming.landing import window_report
+
+    src = tempfile.mkdtemp(prefix="landing-win-")
+    rows = [
+        (1, "e", 1, 1, 1, "u1", 200, "{}", T),
+        (2, "e", 1, 1, 2, "u2", 503, None, T + dt.timedelta(minutes=5)),
+        (3, "e", 1, 1, 3, "u3", 400, "{}", T + dt.timedelta(hours=1, minutes=1)),
+    ]
+    pages_frame(spark, rows).write.mode("append").parquet(src)
+    # a row fetched in the first hour lands two days later, and a repeat of page 1
+    late = pages_frame(spark, [(4, "e", 1, 1, 4, "u4", 200, "{}", T + dt.timedelta(minutes=30))])
+    late = late.withColumn("landed_at", late.landed_at + dt.timedelta(days=2))
+    late.write.mode("append").parquet(src)
+    pages_frame(spark, rows[:1]).write.mode("append").parquet(src)
+    schema = spark.read.parquet(src).schema
+    root = run_folder(spark, "t-window")
+    store = SnapshotStore(spark, f"{root}/store")
+    window_report(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src), "1 hour", store,
+                  "w", f"{root}/_checkpoint").awaitTermination()
+    got = {(r.window_start.replace(tzinfo=None), r.rows, r.good, r.failed)
+           for r in SnapshotStore(spark, store.root).read("w").collect()}
+    assert got == {(T, 3, 2, 1), (T + dt.timedelta(hours=1), 1, 0, 0)}
