@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ..plans.common import read_table
 from .exact_dedup import copy_groups
+from .fingerprints import follow_documents
 from .fit_packing import pack_best_fit
 from .inputs import documents
+from .quality import THRESHOLD, held_out, quality_score, train_quality
 from .site_lines import drop_site_lines
 from .tier_packing import pack_tiers
 from .token_counts import length_histogram, limit_totals
@@ -40,3 +42,17 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pack_tiers(documents(spark, folder)).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
         "sequence_length", "step_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and decision for every document."""
+    docs = documents(spark, folder)
+    forest = train_quality(docs, read_table(spark, folder, "labels"))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                       quality_score(F.col("text"), forest).alias("score")).withColumn(
+        "predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how near each is to an edited version and to the next."""
+    return follow_documents(documents(spark, folder))
