@@ -10,6 +10,7 @@ from .exact_dedup import copy_groups
 from .fingerprints import follow_documents
 from .fit_packing import pack_best_fit
 from .inputs import documents
+from .private_data import KINDS, all_spans, listed, private_spans
 from .quality import THRESHOLD, held_out, quality_score, train_quality
 from .site_lines import drop_site_lines
 from .tier_packing import pack_tiers
@@ -56,3 +57,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, and how near each is to an edited version and to the next."""
     return follow_documents(documents(spark, folder))
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stands in each document."""
+    counts = [F.expr(f"cast(size(filter(base, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS]
+    return private_spans(documents(spark, folder)).withColumn("every", all_spans()).select(
+        F.col("id").alias("doc_id"), *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("every").alias("spans"), F.size("added").alias("n_added"))
