@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.common import read_table
+from .byte_pairs import decoded, encode_documents
 from .exact_dedup import copy_groups
 from .fingerprints import follow_documents
 from .fit_packing import pack_best_fit
 from .inputs import documents
 from .private_data import KINDS, all_spans, listed, private_spans
 from .quality import THRESHOLD, held_out, quality_score, train_quality
+from .similar_texts import similar_groups
 from .site_lines import drop_site_lines
 from .tier_packing import pack_tiers
 from .token_counts import length_histogram, limit_totals
@@ -65,3 +67,15 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
     return private_spans(documents(spark, folder)).withColumn("every", all_spans()).select(
         F.col("id").alias("doc_id"), *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("every").alias("spans"), F.size("added").alias("n_added"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return similar_groups(documents(spark, folder)).drop("text_hash")
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and what they decode to, as digests."""
+    return encode_documents(documents(spark, folder)).select(
+        "doc_id", F.expr("cast(octet_length(token_ids) div 4 as long)").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(decoded(F.col("token_ids")), 256).alias("decoded_sha256"))

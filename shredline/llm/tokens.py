@@ -36,6 +36,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
+def split_words(text: str) -> list[str]:
+    """The text cut before single spaces, which the words after the first have lost.
+
+    The pattern starts a match at each cut, so words can be encoded one by one. After white
+    space a space may belong to a longer run, so there is no cut.
+    """
+    return _SINGLE_SPACE.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
+
+
 class _Pieces(dict):
     """Ids of pieces as little-endian bytes; holds at most MAX_PIECES and then starts anew."""
 
@@ -65,8 +74,7 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        # after white space a space may belong to a longer run, so the text is cut elsewhere
-        cut = _SINGLE_SPACE.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
+        cut = split_words(text)
         first = self._first[cut[0]]
         return first + b"".join(map(self._later.__getitem__, cut[1:])) if len(cut) > 1 else first
 
