@@ -30,7 +30,7 @@ FREQUENT_WORDS = 1_000_000
 #: Different words that a worker counts before it passes the counts on.
 COUNTED_WORDS = 500_000
 #: Slots of the literal map; a prime, so that pairs spread.
-SLOTS = 262_139
+SLOTS = 65_521
 
 
 def merge_map(ranks: dict[bytes, int]) -> tuple[list[list[int]], list[list[int]]]:
@@ -69,11 +69,11 @@ def word_ids(word: str, path: str) -> str:
     def rank(left: str, right: str) -> str:
         pair = f"({left} * 65536 + {right})"
         slot = f"cast({pair} % {SLOTS} as int)"
-        return f"get(get({literal['merged']}, {slot}), cast(array_position(get({literal['pairs']}, {slot}), {pair}) as int) - 1)"
+        return f"get(get(map.merged, {slot}), cast(array_position(get(map.pairs, {slot}), {pair}) as int) - 1)"
 
     digit = "instr('0123456789ABCDEF', {}(h, 1))"
-    # state: the ids, the rank of each with its right neighbour, and the place of the last merge
-    return f"""flatten(transform(regexp_extract_all({word}, '{pattern}', 0), match -> aggregate(
+    # The map is bound once, so that the plan holds one copy of it. State of the fold: the ids, the rank of each with its right neighbour, and the place of the last merge
+    return f"""element_at(transform(array(named_struct('pairs', {literal['pairs']}, 'merged', {literal['merged']})), map -> flatten(transform(regexp_extract_all({word}, '{pattern}', 0), match -> aggregate(
         sequence(1, octet_length(match)),
         aggregate(
             array(transform(regexp_extract_all(hex(match), '..', 0),
@@ -89,7 +89,7 @@ def word_ids(word: str, path: str) -> str:
                     if(p = 1, cast(array() as array<bigint>), array({rank('get(s.ids, p - 2)', 'get(s.ranks, p - 1)')})),
                     array({rank('get(s.ranks, p - 1)', 'get(s.ids, p + 1)')}), slice(s.ranks, p + 2, size(s.ranks))),
                 'at', p)))),
-        s -> s.ids)))"""
+        s -> s.ids)))), 1)"""
 
 
 def _words(text: str | None) -> list[str]:
