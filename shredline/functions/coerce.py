@@ -47,6 +47,11 @@ def _texts(values: tuple[str, ...]) -> str:
     return "(" + ", ".join(sql_literal(v) for v in values) + ")"
 
 
+#: Text that reads as a number, and text that starts with a full date.
+NUMBER_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DATE_TEXT = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+
+
 def coerce_sql(v: str, data_type: str) -> tuple[str, str]:
     """SQL for ``(value, conversion_error)`` of the variant expression ``v``."""
     t = f"schema_of_variant({v})"
@@ -57,17 +62,20 @@ def coerce_sql(v: str, data_type: str) -> tuple[str, str]:
     elif data_type == "bigint":
         dec = f"try_variant_get({v}, '$', 'decimal(38,9)')"
         tdec = f"try_cast(trim({text}) AS decimal(38,9))"
+        # a fraction beyond nine digits is lost in the decimal, but not in the double
+        whole = f"try_variant_get({v}, '$', 'double') % 1 = 0"
+        twhole = f"trim({text}) RLIKE '{NUMBER_TEXT}' AND try_cast(trim({text}) AS double) % 1 = 0"
         value = (
             f"CASE WHEN {t} IN {_INT_TYPES} THEN try_variant_get({v}, '$', 'bigint') "
             f"WHEN {t} LIKE 'DECIMAL%' OR {t} IN {_FLOAT_TYPES} THEN "
-            f"(CASE WHEN {dec} = floor({dec}) THEN try_cast({dec} AS bigint) END) "
-            f"WHEN {t} = 'STRING' THEN (CASE WHEN {tdec} = floor({tdec}) THEN try_cast({tdec} AS bigint) END) "
+            f"(CASE WHEN {whole} AND {dec} = floor({dec}) THEN try_cast({dec} AS bigint) END) "
+            f"WHEN {t} = 'STRING' THEN (CASE WHEN {twhole} AND {tdec} = floor({tdec}) THEN try_cast({tdec} AS bigint) END) "
             f"WHEN {t} = 'BOOLEAN' THEN CAST(try_variant_get({v}, '$', 'boolean') AS bigint) END"
         )
     elif data_type == "double":
         value = (
             f"CASE WHEN {is_num} THEN try_variant_get({v}, '$', 'double') "
-            f"WHEN {t} = 'STRING' THEN try_cast(trim({text}) AS double) "
+            f"WHEN {t} = 'STRING' AND trim({text}) RLIKE '{NUMBER_TEXT}' THEN try_cast(trim({text}) AS double) "
             f"WHEN {t} = 'BOOLEAN' THEN CAST(try_variant_get({v}, '$', 'boolean') AS double) END"
         )
     elif data_type == "boolean":
@@ -83,7 +91,8 @@ def coerce_sql(v: str, data_type: str) -> tuple[str, str]:
         dec = f"try_variant_get({v}, '$', 'decimal(38,6)')"
         secs = f"(CASE WHEN abs({dec}) > 2e10 THEN {dec} / 1000 ELSE {dec} END)"
         value = (
-            f"CASE WHEN {t} = 'STRING' THEN try_to_timestamp(trim({text})) "
+            f"CASE WHEN {t} = 'STRING' AND trim({text}) RLIKE '{DATE_TEXT}' THEN try_to_timestamp(trim({text})) "
+            f"WHEN {t} = 'STRING' THEN NULL "
             f"WHEN {is_num} THEN timestamp_micros(try_cast({secs} * 1000000 AS bigint)) END"
         )
     else:

@@ -44,6 +44,8 @@ def rank_chains(nodes: DataFrame, group: list[str], max_rounds: int = 64) -> Dat
                 F.when(F.col("pred").isNotNull(), 1).otherwise(0).alias("d"))
         .checkpoint()
     )
+    if not state.where("is_start and d > 0").isEmpty():
+        raise RepeatingLink("a pagination link leads back to the start of its chain")
     for _ in range(max_rounds):
         anc = state.select(*group, F.col("url").alias("p"), F.col("p").alias("pp"), F.col("d").alias("pd"))
         nxt = state.join(anc, [*group, "p"], "left").select(

@@ -52,7 +52,7 @@ def product_category_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("price").alias("avg_price"),
         F.sum("stock").cast("bigint").alias("total_stock"),
         F.sum("n_reviews").cast("bigint").alias("reviews"),
-        (F.sum("sum_rating") / F.sum("n_rated")).alias("avg_review_rating"),
+        F.try_divide(F.sum("sum_rating"), F.sum("n_rated")).alias("avg_review_rating"),
     )
 
 
@@ -71,7 +71,7 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     both = before.join(after, "id")
     return both.where(~F.col("price_before").eqNullSafe(F.col("price_after"))).select(
         "id", "price_before", "price_after",
-        (F.lit(100.0) * (F.col("price_after") - F.col("price_before")) / F.col("price_before")).alias("pct_change"),
+        F.try_divide(F.lit(100.0) * (F.col("price_after") - F.col("price_before")), F.col("price_before")).alias("pct_change"),
     )
 
 

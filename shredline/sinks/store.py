@@ -113,9 +113,11 @@ class SnapshotStore:
         parts = entry["parts"]
         wanted = parts.keys() if buckets is None else [str(b) for b in buckets]
         paths = sorted({parts[b] for b in wanted if b in parts})
+        published = T.StructType.fromJson(json.loads(entry["schema"]))
         if not paths:
-            return self.spark.createDataFrame([], schema or T.StructType.fromJson(json.loads(entry["schema"])))
-        return self.spark.read.parquet(*paths)
+            return self.spark.createDataFrame([], schema or published)
+        # buckets written before a column was added lack it; the published schema reads it as null
+        return self.spark.read.schema(published).parquet(*paths)
 
     def stage_buckets(self, name: str, df: DataFrame, key: Sequence[str], buckets: int,
                       only: Sequence[int] | None = None) -> dict:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import base64
 import email.utils
+import itertools
 import json
 import random
 import time
@@ -88,7 +89,7 @@ def retry_after_seconds(value: str | None, now: float | None = None) -> float |
     except (TypeError, ValueError):
         return None
     now = time.time() if now is None else now
-    return max(0.0, when.timestamp() - now)
+    return when.timestamp() - now if when.timestamp() > now else None
 
 
 class HttpTransport:
@@ -212,7 +213,6 @@ class Pagination:
     page_var: str = "page"
     page_param: str = "page"
     stop_statuses: tuple[int, ...] = (400,)
-    max_pages: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -224,11 +224,27 @@ class Endpoint:
     headers: dict = field(default_factory=dict)
     auth: Auth | None = None
     graphql_query: str | None = None
+    #: Query parameters that are sent but left out of the landed URL.
+    secret_params: tuple[str, ...] = ()
     pagination: Pagination = Pagination()
 
 
+class RequestFailed(RuntimeError):
+    """A request got no usable answer, so its chain is incomplete."""
+
+
+def without_params(url: str, names: tuple[str, ...]) -> str:
+    """The URL without the named query parameters."""
+    if not names:
+        return url
+    parts = urllib.parse.urlsplit(url)
+    kept = [p for p in parts.query.split("&") if urllib.parse.unquote_plus(p.split("=")[0]) not in names]
+    return urllib.parse.urlunsplit(parts._replace(query="&".join(kept)))
+
+
 def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sleep=time.sleep) -> Iterator[dict]:
-    """All pages of one chain, in order. ``seed`` may carry ``url``, ``params``, ``token``."""
+    """All pages of one chain, in order. ``seed`` may carry ``url``, ``params``, ``token``
+    and ``variables``. Raises :class:`RequestFailed` after a page that is neither good nor a regular end."""
     p = endpoint.pagination
     headers = dict(endpoint.headers)
     if endpoint.auth is not None:
@@ -238,7 +254,7 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
     if p.limit is not None:
         params[p.limit_param] = p.limit
     url = seed.get("url") or endpoint.url
-    token = seed.get("token", p.initial_value)
+    token = p.initial_value if seed.get("token") is None else seed["token"]
     offset = int(token) if p.kind == "offset" and token is not None else p.start_offset
     # strided offset scans: this walk reads pages phase, phase + stride, ... of the chain
     stride = int(seed.get("stride") or 1)
@@ -246,7 +262,7 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
         offset += int(seed.get("phase") or 0) * p.limit
     page = int(token) if p.kind in ("graphql_page", "page_number") and token is not None else 1
     seen: set[str] = set()
-    for page_no in range(1, p.max_pages + 1):
+    for page_no in itertools.count(1):
         body = None
         req_url = url
         if p.kind == "offset":
@@ -257,7 +273,7 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
             req_url = with_params(url, params) if page_no == 1 and not seed.get("url") else url
         elif p.kind == "graphql_page":
             req_url = url
-            body = json.dumps({"query": endpoint.graphql_query, "variables": {p.page_var: page}})
+            body = json.dumps({"query": endpoint.graphql_query, "variables": {**(seed.get("variables") or {}), p.page_var: page}})
         elif p.kind == "page_number":
             req_url = with_params(url, {**params, p.page_param: page})
         else:
@@ -286,11 +302,13 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
             elif p.kind in ("graphql_page", "page_number"):
                 nxt = page + 1
         yield {
-            "page_no": page_no, "url": req_url, "request_body": body, "status": status, "body": text,
+            "page_no": page_no, "url": without_params(req_url, endpoint.secret_params), "request_body": body, "status": status, "body": text,
             "next_token": None if nxt is None else str(nxt), "attempts": attempts,
             "fetched_at": datetime.now(timezone.utc),
         }
-        if status in p.stop_statuses or status != 200 or p.kind == "single":
+        if status != 200 and status not in p.stop_statuses:
+            raise RequestFailed(f"status {status} after {attempts} attempts: {without_params(req_url, endpoint.secret_params)}")
+        if status in p.stop_statuses or p.kind == "single":
             return
         if p.kind == "offset" and (not items or (p.limit is not None and len(items) < p.limit)):
             return
@@ -319,11 +337,11 @@ def scan(
 ) -> DataFrame:
     """Walk every seed's chain on executors; returns the page table.
 
-    ``seeds`` has ``chain_id`` and optionally ``url``, ``token`` and ``params`` (a JSON
-    object as text). Each partition walks its chains one after another, so the number
+    ``seeds`` has ``chain_id`` and optionally ``url``, ``token``, ``params`` and ``variables`` (JSON
+    objects as text). A request without a usable answer fails the scan. Each partition walks its chains one after another, so the number
     of partitions caps the requests in flight against the API.
     """
-    cols = [c for c in ("chain_id", "url", "token", "params", "phase", "stride") if c in seeds.columns]
+    cols = [c for c in ("chain_id", "url", "token", "params", "variables", "phase", "stride") if c in seeds.columns]
     s = seeds.select(*cols)
     if partitions:
         s = s.repartition(partitions, "chain_id")
@@ -331,12 +349,12 @@ def scan(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tr = transport or HttpTransport()
         for pdf in batches:
-            out = []
             for row in pdf.to_dict("records"):
                 seed = {
                     "url": row.get("url"),
                     "token": row.get("token"),
                     "params": json.loads(row["params"]) if row.get("params") else None,
+                    "variables": json.loads(row["variables"]) if row.get("variables") else None,
                     "phase": row.get("phase"),
                     "stride": row.get("stride"),
                 }
@@ -345,9 +363,7 @@ def scan(
                     if stride > 1:
                         # page numbers of the whole chain, not of this strided walk
                         page["page_no"] = (page["page_no"] - 1) * stride + int(row.get("phase") or 0) + 1
-                    out.append({"chain_id": row["chain_id"], **page})
-            if out:
-                yield pd.DataFrame(out)
+                    yield pd.DataFrame([{"chain_id": row["chain_id"], **page}])
 
     return s.mapInPandas(run, PAGE_SCHEMA)
 

@@ -24,8 +24,6 @@ from ..plans import common as C
 from ..session import configure, run_folder
 from ..sinks.store import SnapshotStore
 
-DEDUP_DELAY = "1 hour"
-
 
 def landed_stream(spark: SparkSession, folder: str, table: str = "landed_pages",
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,9 +40,9 @@ def landed_stream(spark: SparkSession, folder: str, table: str = "landed_pages",
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:
-    """Each ``page_id`` once. Copies carry the same ``landed_at``, so keying on it lets the
-    watermark drop state for responses that can no longer repeat."""
-    return stream.withWatermark("landed_at", DEDUP_DELAY).dropDuplicates(["page_id", "landed_at"])
+    """Each ``page_id`` once, in whatever order files arrive. The ids seen stay in the
+    stream's state, as a repeat or a late response may come at any time."""
+    return stream.dropDuplicates(["page_id"])
 
 
 def ingest(stream: DataFrame, out: str, checkpoint: str, columns: list[str]) -> StreamingQuery:

@@ -17,82 +17,64 @@ def recs_of(spark, docs, entrypoint=None):
     return records(pages, entrypoint)
 
 
-FLAT = TableSpec("flat", (
-    col("id", "root.id", "bigint", 1, key=True), col("name", "root.name", "string", 2),
-    col("price", "root.price", "double", 3), col("category", "root.category", "string", 4),
+BERTHS = TableSpec("berths", (
+    col("berth", "root.berth", "bigint", 1, key=True), col("quay", "root.quay", "string", 2),
+    col("depth", "root.depth", "double", 3),
 ))
 
 
 def test_flat_records(spark):
-    docs = [{"items": [{"id": 1, "name": "A", "price": 19.99, "category": "x"},
-                       {"id": 2, "name": "B", "price": 29.99, "category": "y"}]}]
-    out = shred_table(recs_of(spark, docs, "items"), FLAT, keep=()).orderBy("id").collect()
-    assert [(r.id, r.name, r.price, r.category, r._errors) for r in out] == [
-        (1, "A", 19.99, "x", []), (2, "B", 29.99, "y", [])]
+    docs = [{"harbour": [{"berth": 71, "quay": "north", "depth": 8.25}, {"berth": 72, "depth": 11, "quay": "mole"}]}]
+    out = shred_table(recs_of(spark, docs, "harbour"), BERTHS, keep=()).orderBy("berth").collect()
+    assert [tuple(r) for r in out] == [(71, "north", 8.25, []), (72, "mole", 11.0, [])]
 
 
 def test_nested_objects_and_utc_timestamp(spark):
-    spec = TableSpec("n", (
-        col("id", "root.id", "bigint", 1, key=True),
-        col("dimensions_width", "root.dimensions.width", "double", 2),
-        col("meta_created_at", "root.meta.createdAt", "timestamp", 3),
+    spec = TableSpec("tides", (
+        col("gauge", "root.gauge", "bigint", 1, key=True),
+        col("high_level", "root.high.level", "double", 2),
+        col("high_at", "root.high.at", "timestamp", 3),
     ))
-    docs = [[{"id": 1, "dimensions": {"width": 10.5, "height": 20.0}, "meta": {"createdAt": "2024-01-01T00:00:00Z"}}]]
+    docs = [[{"gauge": 5, "high": {"at": "2031-07-09T16:40:00+02:00", "level": 3.5}}]]
     r = shred_table(recs_of(spark, docs), spec, keep=()).first()
-    assert r.dimensions_width == 10.5
-    assert r.meta_created_at.replace(tzinfo=None).isoformat() == "2024-01-01T00:00:00"
+    assert (r.high_level, r.high_at.replace(tzinfo=None).isoformat()) == (3.5, "2031-07-09T14:40:00")
 
 
 def test_scalar_arrays_as_json_text(spark):
-    spec = TableSpec("l", (
-        col("id", "root.id", "bigint", 1, key=True), col("tags", "root.tags[*]", "string", 2, nullable=True),
+    spec = TableSpec("ships", (
+        col("ship", "root.ship", "bigint", 1, key=True), col("flags", "root.flags[*]", "string", 2, nullable=True),
     ))
-    # made-up values for the test, including non-ASCII text, an empty and a missing array
-    docs = [[{"id": 1, "tags": ["clothing", "fashion"]}, {"id": 2, "tags": []}, {"id": 3},
-             {"id": 4, "tags": ["Zülé \"q\""]}]]
-    out = {r.id: r.tags for r in shred_table(recs_of(spark, docs), spec, keep=()).collect()}
-    assert out == {1: '["clothing", "fashion"]', 2: "[]", 3: None, 4: '["Zülé \\"q\\""]'}
+    docs = [[{"ship": 8, "flags": []}, {"ship": 9}, {"ship": 10, "flags": ["Ørsted \"II\"", "pilot"]}]]
+    out = {r.ship: r.flags for r in shred_table(recs_of(spark, docs), spec, keep=()).collect()}
+    assert out == {8: "[]", 9: None, 10: '["Ørsted \\"II\\"", "pilot"]'}
 
 
 def test_child_table_with_parent_key_in_any_order(spark):
-    spec = TableSpec("reviews", (
-        col("product_id", "root.id", "bigint", 1, key=True),
-        col("reviewer", "root.reviews[*].reviewerName", "string", 2, key=True),
-        col("rating", "root.reviews[*].rating", "bigint", 3),
+    spec = TableSpec("crew", (
+        col("ship", "root.ship", "bigint", 1, key=True),
+        col("sailor", "root.crew[*].sailor", "string", 2, key=True),
+        col("watch", "root.crew[*].watch", "bigint", 3),
     ))
-    docs = [{"products": [
-        {"reviews": [{"reviewerName": "a", "rating": 5}, {"reviewerName": "b", "rating": 4}], "id": 1},
-        {"id": 2, "reviews": [{"reviewerName": "c", "rating": "3"}, 7, None]},
-        {"id": 3, "reviews": []}, {"id": 4}, {"id": 5, "reviews": None},
+    docs = [{"fleet": [
+        {"crew": None, "ship": 20}, {"ship": 21}, {"ship": 22, "crew": []},
+        {"crew": [False, {"watch": "2", "sailor": "Ines"}, "x"], "ship": 23},
+        {"ship": 24, "crew": [{"sailor": "Tom", "watch": 1}, {"watch": 4, "sailor": "Uwe"}]},
     ]}]
-    out = sorted((r.product_id, r.reviewer, r.rating) for r in
-                 shred_table(recs_of(spark, docs, "products"), spec, keep=()).collect())
-    assert out == [(1, "a", 5), (1, "b", 4), (2, "c", 3)]
-
-
-INVOICE = {"invoice_id": 1, "invoice_line_items": [
-    {"line_item_id": 1, "transactions": [{"txn_id": 1, "txn_amount": 10.0}, {"txn_id": 2, "txn_amount": 5.0}]},
-    {"line_item_id": 2, "transactions": [{"txn_id": 3, "txn_amount": 1.0}]},
-]}
-INVOICE2 = {"invoice_id": 2, "invoice_line_items": [
-    {"line_item_id": 3, "transactions": [{"txn_id": 4, "txn_amount": 75.0}]}, {"line_item_id": 9}]}
+    out = sorted((r.ship, r.sailor, r.watch) for r in
+                 shred_table(recs_of(spark, docs, "fleet"), spec, keep=()).collect())
+    assert out == [(23, "Ines", 2), (24, "Tom", 1), (24, "Uwe", 4)]
 
 
 def test_three_levels_with_ancestor_keys(spark):
-    lines = TableSpec("lines", (
-        col("invoice_id", "root.invoice_id", "bigint", 1, key=True),
-        col("line_item_id", "root.invoice_line_items[*].line_item_id", "bigint", 2, key=True),
-    ))
-    txns = TableSpec("txns", (
-        col("invoice_id", "root.invoice_id", "bigint", 1, key=True),
-        col("line_item_id", "root.invoice_line_items[*].line_item_id", "bigint", 2, key=True),
-        col("txn_id", "root.invoice_line_items[*].transactions[*].txn_id", "bigint", 3, key=True),
-    ))
-    recs = recs_of(spark, [{"invoices": [INVOICE, INVOICE2]}], "invoices")
-    got_lines = sorted(tuple(r) for r in shred_table(recs, lines, keep=(), with_errors=False).collect())
-    got_txns = sorted(tuple(r) for r in shred_table(recs, txns, keep=(), with_errors=False).collect())
-    assert got_lines == [(1, 1), (1, 2), (2, 3), (2, 9)]
-    assert got_txns == [(1, 1, 1), (1, 1, 2), (1, 2, 3), (2, 3, 4)]
+    keys = (col("voyage", "root.voyage", "bigint", 1, key=True), col("hold", "root.holds[*].hold", "string", 2, key=True))
+    crate = col("crate", "root.holds[*].crates[*].crate", "bigint", 3, key=True)
+    voyages = [{"voyage": 300, "holds": [{"hold": "aft"}, {"hold": "bow", "crates": [{"crate": 17}]}]},
+               {"holds": [{"crates": [{"crate": 4}, {"crate": 6}, {"crate": 5}], "hold": "mid"}], "voyage": 301}]
+    recs = recs_of(spark, [{"log": voyages}], "log")
+    holds = shred_table(recs, TableSpec("holds", keys), keep=(), with_errors=False).collect()
+    crates = shred_table(recs, TableSpec("crates", (*keys, crate)), keep=(), with_errors=False).collect()
+    assert sorted(map(tuple, holds)) == [(300, "aft"), (300, "bow"), (301, "mid")]
+    assert sorted(map(tuple, crates)) == [(300, "bow", 17), (301, "mid", 4), (301, "mid", 5), (301, "mid", 6)]
 
 
 def test_validation_lists_every_problem(spark):
