@@ -104,6 +104,27 @@ def test_similar_groups_of_large_regions(spark):
     assert all(got[i] == 0 for i in range(120)) and all(got[i] == i for i in range(1000, 1120))
 
 
+def test_similar_groups_of_a_family_of_edited_copies(spark):
+    """Copies edited to all degrees: some similar to the original, some only to each other, some to none."""
+    rng, origin, texts = random.Random(5), words(77, 150).split(), []
+    for i in range(160):
+        edited = list(texts[-1] if i % 4 == 3 else origin)
+        for at in rng.sample(range(len(edited)), rng.randrange(1, 3 if i % 4 == 3 else 9)):
+            edited[at] = f"edit{i}x{at}"
+        texts.append(edited)
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    assert 5 < len(set(group)) < 155
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_groups(rows, table_bits=1 << 20).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_encoding(docs, nothing, encode):
     coded = encode_documents(docs, most=5)
     got = collections.Counter((r.doc_id, bytes(r.token_ids), bytes(r.back)) for r in coded.withColumn(
