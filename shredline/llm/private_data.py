@@ -25,14 +25,18 @@ KINDS = {
     "card": r"(?<![0-9])(?<![0-9][ -])(?=[0-9](?:[ -]?[0-9]){13})[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Words that may be identifiers: with an at sign or a digit.
-OTHER = r"(?<!\S)(?=\S*?[0-9@])\S++"
-#: What an identifier found by its pattern must look like, without punctuation around it.
+#: Digit groups from the start of a word on, such as ``(415) 555-9999``. An IP address ends them, and
+#: 19 groups hold the longest card number.
+GROUPS = r"[^\s\w@]*+[0-9]++(?:\)?(?: ?[-/] ?|[ .]?)\(?(?!(?:[0-9]++\.){3}[0-9])[0-9]++(?![\w@])){1,18}"
+#: Words that may be identifiers: with an at sign or a digit. Group 1 has the digit groups that start there.
+OTHER = rf"(?<!\S)(?=\S*?[0-9@])(?=({GROUPS})?)\S++"
+#: What an identifier found by its pattern must look like, without punctuation around it. It ends with a
+#: word; numbers after it may follow. A phone number of ten digits in one word is whole.
 SHAPES = {
-    "email": r"^[^@\s]+@[^@\s]+$",
-    "ip": r"^[0-9A-Fa-f]*(?:[.:][0-9A-Fa-f]*){3,}$",
-    "card": r"^(?:[^0-9]*[0-9]){12,19}[^0-9]*$",
-    "phone": r"^[(0-9](?:[^0-9A-Za-z]*[0-9]){6,14}$",
+    "email": r"^[^@\s]+@[^@\s]+(?!\S)",
+    "ip": r"^[0-9A-Fa-f]*(?:[.:][0-9A-Fa-f]*){3,}(?!\S)",
+    "card": r"^(?:[^0-9]*[0-9]){12,19}[^0-9\s]*(?!\S)",
+    "phone": r"^[(0-9](?:(?:[^0-9A-Za-z\s]*[0-9]){9,14}|(?:[^0-9A-Za-z]*[0-9]){6,14})(?!\S)",
 }
 ROUNDS = 3
 #: A pattern needs so many different seeds, and this score, before it reveals others.
@@ -44,16 +48,21 @@ PRIOR = 1.0
 _FOUND = "array<struct<kind: string, start: int, end: int, value: string, pattern: string>>"
 
 
-def _matches(text: str, kind: str, form: str) -> str:
-    """SQL: matches of a form with their places in code points and the two words before them."""
+def _matches(text: str, kind: str, form: str, longer: int = 0) -> str:
+    """SQL: matches of a form with their places in code points and the two words before them.
+
+    Where the group ``longer`` of the form reaches beyond the match, it is the value.
+    """
     form = form.replace("\\", "\\\\").replace("'", "\\'")
+    more = f", regexp_extract_all({text}, '{form}', {longer})" if longer else ""
+    value = "if(length(x.`2`) > length(x.`0`), x.`2`, x.`0`)" if longer else "x.`0`"
     return f"""aggregate(
-        arrays_zip(regexp_extract_all({text}, '{form}', 0), split({text}, '{form}', -1)),
+        arrays_zip(regexp_extract_all({text}, '{form}', 0), split({text}, '{form}', -1){more}),
         named_struct('at', 0, 'found', cast(array() as {_FOUND})),
         (s, x) -> named_struct(
             'at', s.at + length(x.`1`) + coalesce(length(x.`0`), 0),
             'found', if(x.`0` is null, s.found, concat(s.found, array(named_struct(
-                'kind', {kind}, 'start', s.at + length(x.`1`), 'end', s.at + length(x.`1`) + length(x.`0`), 'value', x.`0`,
+                'kind', {kind}, 'start', s.at + length(x.`1`), 'end', s.at + length(x.`1`) + length({value}), 'value', {value},
                 'pattern', lower(regexp_extract(right(x.`1`, 80), '(\\\\S+\\\\s+\\\\S+)\\\\s*$', 1))))))),
         s -> s.found)"""
 
@@ -74,7 +83,7 @@ _VALID = {
 
 def found_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, text_key, base, other`` for each row: identifiers by form, sorted by place and
-    then kind, and other words that may be identifiers."""
+    then kind, and other words or digit groups that may be identifiers."""
     text = "text"
     by_kind = [f"filter({_matches(text, repr(kind), form)}, x -> {_VALID.get(kind, 'true')})"
                for kind, form in KINDS.items()]
@@ -83,7 +92,7 @@ def found_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     base = F.when(F.col("text").rlike("[0-9@]"), F.expr(f"""array_sort(concat({', '.join(by_kind)}), (a, b) ->
         if(a.start != b.start, a.start - b.start, cast(array_position({order}, a.kind) - array_position({order}, b.kind) as int)))"""))
     other = F.when(F.col("text").rlike("[0-9@]"), F.expr(f"""filter(
-        {_matches(text, 'cast(null as string)', OTHER)}, x -> length({_digits('x.value')}) >= 7 or contains(x.value, '@'))"""))
+        {_matches(text, 'cast(null as string)', OTHER, 1)}, x -> length({_digits('x.value')}) >= 7 or contains(x.value, '@'))"""))
     none = F.expr(f"cast(array() as {_FOUND})")
     return rows.select("id", F.xxhash64("text").alias("text_key"), F.coalesce(base, none).alias("base"),
                        F.coalesce(other, none).alias("other")).withColumn(
@@ -134,7 +143,7 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     added = (
         found.where("size(other) > 0").select("id", "text_key", F.explode("other").alias("x"))
         .withColumn("pattern", F.col("x.pattern")).join(strong, "pattern")
-        .withColumn("value", F.expr(f"regexp_replace(x.value, {trimmed}, '')")).where(F.expr(f"value rlike {shape}"))
+        .withColumn("value", F.expr(f"regexp_extract(regexp_replace(x.value, {trimmed}, ''), {shape}, 0)")).where("value != ''")
         .withColumn("start", F.expr("x.start + locate(value, x.value) - 1"))
         .groupBy("id", "text_key").agg(F.array_sort(F.collect_set(F.struct(
             F.col("start"), F.col("kind"), (F.col("start") + F.length("value")).alias("end"), "value"))).alias("added"))

@@ -204,6 +204,19 @@ def test_private_data(spark, docs, nothing):
     assert mask_private(docs).count() == len(ROWS) and mask_private(nothing).count() == 0
 
 
+# All personal data here is made up for the test.
+def test_private_numbers_with_spaces(spark):
+    rows = [(i, f"Hello there, please call me +1 (415) 555-{i:04d} today") for i in range(60)]
+    numbers = ["(415) 555-9999", "415 555 9999", "1-800-555 9999", "(0)30 / 555 99 99", "415.555.9999", "555-9999"]
+    rows += [(100 + i, f"please call me {n}, not 12 34") for i, n in enumerate(numbers)]
+    rows += [(200, "please call me 415-555-9999 12 times"), (201, "please call me 415 555 9999. 12 came"),
+             (202, "please call me 415 555 9999 10.0.0.1"), (203, "there were (415) 555-9999 of them")]
+    masked = {r.doc_id: r.text for r in mask_private(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [masked[100 + i] for i in range(len(numbers))] == ["please call me [PHONE], not 12 34"] * len(numbers)
+    assert [masked[i] for i in range(200, 204)] == [
+        "please call me [PHONE] 12 times", "please call me [PHONE]. 12 came", "please call me [PHONE] [IP]", rows[-1][1]]
+
+
 def test_site_lines(spark):
     rows = [(i, "https://WWW.site.example:80/p", f"<nav>Home</nav><p>Text {i}</p><script>x</script>") for i in range(20)]
     rows += [(100, "http://other.example", "<p>Home</p>"), (101, None, None), (None, "x", "plain\nHome")]
