@@ -1,7 +1,8 @@
 """Personal data in text: fixed forms first, then what stands where such data stands.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their form.
-They are the seeds of a second search. The two words before a seed are a lexical pattern;
+They are the seeds of a second search. The two words before a seed are a lexical pattern,
+and so is the last of them alone, as a label may follow any word or open the text;
 patterns and the values that follow them form a graph, on which Spark scores both in turn:
 a pattern is good if most of its values are of one kind, a value is good if its patterns
 are. Patterns above a high score then reveal identifiers whose form is unusual, such as a
@@ -45,11 +46,13 @@ MIN_SCORE = 0.8
 #: Unknown values that each pattern is taken to have besides those seen.
 PRIOR = 1.0
 
-_FOUND = "array<struct<kind: string, start: int, end: int, value: string, pattern: string>>"
+_FOUND = "array<struct<kind: string, start: int, end: int, value: string, before: array<string>>>"
+#: SQL: the patterns of a match ``x``.
+_PATTERNS = "array_distinct(array(array_join(reverse(x.before), ' '), array_join(slice(x.before, 1, 1), ' ')))"
 
 
 def _matches(text: str, kind: str, form: str, longer: int = 0) -> str:
-    """SQL: matches of a form with their places in code points and the two words before them.
+    """SQL: matches of a form with their places in code points and the two words before them, last first.
 
     Where the group ``longer`` of the form reaches beyond the match, it is the value.
     """
@@ -58,12 +61,13 @@ def _matches(text: str, kind: str, form: str, longer: int = 0) -> str:
     value = "if(length(x.`2`) > length(x.`0`), x.`2`, x.`0`)" if longer else "x.`0`"
     return f"""aggregate(
         arrays_zip(regexp_extract_all({text}, '{form}', 0), split({text}, '{form}', -1){more}),
-        named_struct('at', 0, 'found', cast(array() as {_FOUND})),
+        named_struct('at', 0, 'tail', '', 'found', cast(array() as {_FOUND})),
         (s, x) -> named_struct(
             'at', s.at + length(x.`1`) + coalesce(length(x.`0`), 0),
+            'tail', if(x.`0` is null, '', right(concat(s.tail, x.`1`, x.`0`), 80)),
             'found', if(x.`0` is null, s.found, concat(s.found, array(named_struct(
                 'kind', {kind}, 'start', s.at + length(x.`1`), 'end', s.at + length(x.`1`) + length({value}), 'value', {value},
-                'pattern', lower(regexp_extract(right(x.`1`, 80), '(\\\\S+\\\\s+\\\\S+)\\\\s*$', 1))))))),
+                'before', slice(reverse(regexp_extract_all(lower(right(concat(s.tail, x.`1`), 80)), '\\\\S+', 0)), 1, 2)))))),
         s -> s.found)"""
 
 
@@ -134,25 +138,32 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Other columns are not read.
     """
     found = written(found_spans(docs, id_col, text_col), "spans")
-    links = found.select(F.explode(F.concat("base", "other")).alias("x")).select("x.pattern", "x.value", "x.kind")
+    links = found.select(F.explode(F.concat("base", "other")).alias("x")).select(
+        F.explode(F.expr(_PATTERNS)).alias("pattern"), "x.value", "x.kind")
     strong = score_patterns(links).where((F.col("score") >= MIN_SCORE) & (F.col("seeds") >= MIN_SEEDS)).select(
-        "pattern", "kind")
+        "pattern", "kind", F.round("score", 6).alias("score"))
     trimmed = r"'^[^A-Za-z0-9(]+|[^A-Za-z0-9]+$'"
     shape = "case kind " + " ".join(
         f"when '{k}' then '" + v.replace("\\", "\\\\") + "'" for k, v in SHAPES.items()) + " end"
     added = (
         found.where("size(other) > 0").select("id", "text_key", F.explode("other").alias("x"))
-        .withColumn("pattern", F.col("x.pattern")).join(strong, "pattern")
+        .withColumn("pattern", F.explode(F.expr(_PATTERNS))).join(strong, "pattern")
         .withColumn("value", F.expr(f"regexp_extract(regexp_replace(x.value, {trimmed}, ''), {shape}, 0)")).where("value != ''")
         .withColumn("start", F.expr("x.start + locate(value, x.value) - 1"))
         .groupBy("id", "text_key").agg(F.array_sort(F.collect_set(F.struct(
-            F.col("start"), F.col("kind"), (F.col("start") + F.length("value")).alias("end"), "value"))).alias("added"))
+            F.col("start"), (-F.col("start") - F.length("value")).alias("last"), (-F.col("score")).alias("rank"),
+            F.col("kind"), F.col("value")))).alias("added"))
+        # of spans within each other the longest stays, of equal ones that with the best pattern
+        .withColumn("added", F.expr("""aggregate(added,
+            named_struct('end', 0, 'kept', cast(array() as array<struct<kind: string, start: int, end: int, value: string>>)),
+            (s, x) -> if(-x.last <= s.end, s, named_struct('end', -x.last, 'kept', concat(s.kept, array(
+                named_struct('kind', x.kind, 'start', x.start, 'end', -x.last, 'value', x.value))))),
+            s -> s.kept)"""))
     )
     a, b = found.alias("a"), added.alias("b")
     return a.join(b, F.expr("a.id <=> b.id and a.text_key = b.text_key"), "left").select(
         "a.id", "a.text_key", F.expr("transform(base, x -> struct(x.kind, x.start, x.end, x.value))").alias("base"),
-        F.expr("""coalesce(transform(added, x -> struct(x.kind, x.start, x.end, x.value)),
-                  cast(array() as array<struct<kind: string, start: int, end: int, value: string>>))""").alias("added"))
+        F.expr("""coalesce(added, cast(array() as array<struct<kind: string, start: int, end: int, value: string>>))""").alias("added"))
 
 
 def listed(spans: str) -> Column:

@@ -217,6 +217,16 @@ def test_private_numbers_with_spaces(spark):
         "please call me [PHONE] 12 times", "please call me [PHONE]. 12 came", "please call me [PHONE] [IP]", rows[-1][1]]
 
 
+# All personal data here is made up for the test.
+def test_private_data_behind_labels(spark):
+    rows = [(i, f"Name{i} Phone: +1 (415) 555-{i:04d}\nFax: +1 (415) 556-{i:04d}") for i in range(30)]
+    rows += [(100, "Smith Phone: 415 555 9999"), (101, "Phone: (415) 555-9999 Fax: 415-555-9998"), (102, "415-555-9999"),
+             (103, "Phone: a@b.example Fax: 555-9998"), (104, "Order: 415-555-9999")]
+    masked = {r.doc_id: r.text for r in mask_private(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [masked[i] for i in range(100, 105)] == [
+        "Smith Phone: [PHONE]", "Phone: [PHONE] Fax: [PHONE]", rows[32][1], "Phone: [EMAIL] Fax: [PHONE]", rows[34][1]]
+
+
 def test_site_lines(spark):
     rows = [(i, "https://WWW.site.example:80/p", f"<nav>Home</nav><p>Text {i}</p><script>x</script>") for i in range(20)]
     rows += [(100, "http://other.example", "<p>Home</p>"), (101, None, None), (None, "x", "plain\nHome")]
