@@ -2,7 +2,8 @@
 
 A line that stands on a large share of a host's pages is navigation, a footer or an
 advertisement there, however rare it is on the web as a whole. Lines are counted once per
-page and host; a line above the ratio is dropped from every page of the host.
+page and host; a line above the ratio is dropped from every page of the host. A line of only
+one page is kept however small the host is, also if that page was delivered repeatedly.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from pyspark.sql import functions as F
 
 #: A line on more than this share of a host's pages is boilerplate.
 MAX_RATIO = 0.2
-#: Hosts with fewer pages keep all lines: a share says nothing there.
-MIN_PAGES = 5
 
 _BLOCK_TAGS = ("address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|head|"
                "header|hr|html|li|main|nav|ol|option|p|pre|section|table|tbody|td|tfoot|th|thead|title|tr|ul")
@@ -40,17 +39,17 @@ def page_lines(html: Column) -> Column:
                     lambda x: x != "")
 
 
-def site_boilerplate(lines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def site_boilerplate(lines: DataFrame, max_ratio: float) -> DataFrame:
     """``host, common``: hashes of the lines above the ratio, for hosts that have any.
 
-    ``lines`` has ``host`` and ``lines``. At most (lines per page / max_ratio) lines of a
+    ``lines`` has ``host``, ``lines`` and ``page``, which tells pages apart. At most (lines per page / max_ratio) lines of a
     host can pass, so the arrays stay short on the largest host too.
     """
-    totals = lines.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    totals = lines.groupBy("host").agg(F.count("*").alias("pages"))
     counts = (
-        lines.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
-        .groupBy("host", "line").agg(F.count("*").alias("n"))
-        .where(F.col("n") > max_ratio * min_pages)  # no line below this can pass on any host
+        lines.select("host", "page", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
+        .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("page").alias("one"), F.max("page").alias("other"))
+        .where("one != other")
     )
     return (
         counts.join(totals, "host").where(F.col("n") > max_ratio * F.col("pages"))
@@ -59,7 +58,7 @@ def site_boilerplate(lines: DataFrame, max_ratio: float, min_pages: int) -> Data
 
 
 def drop_site_lines(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                    max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+                    max_ratio: float = MAX_RATIO) -> DataFrame:
     """Each page's text without its site's boilerplate lines.
 
     Returns ``page_id, host, n_lines, n_dropped, text`` (kept lines joined by line breaks),
@@ -67,8 +66,8 @@ def drop_site_lines(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     pages without a host form one site of their own. Other columns are not read.
     """
     lines = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
-                         page_lines(F.col(html_col)).alias("lines"))
-    common = site_boilerplate(lines.select("host", "lines"), max_ratio, min_pages)
+                         page_lines(F.col(html_col)).alias("lines"), F.xxhash64(id_col, url_col).alias("page"))
+    common = site_boilerplate(lines.select("host", "lines", "page"), max_ratio)
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.array_contains("common", F.xxhash64(x))))
     return lines.join(common, "host", "left").withColumn("kept", kept).select(

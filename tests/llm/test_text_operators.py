@@ -235,6 +235,13 @@ def test_site_lines(spark):
     assert got[100].text == "Home" and got[101].text == "" and got[None].text == "plain\nHome"
 
 
+def test_lines_of_small_sites(spark):
+    rows = [(i, f"http://small.example/{i}", f"<p>Text {i}</p><footer>Imprint</footer>") for i in range(4)]
+    rows += [(10, "http://one.example/", "<p>Only page</p>")] * 2
+    got = sorted((r.page_id, r.text) for r in drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
+    assert got == [(i, f"Text {i}") for i in range(4)] + [(10, "Only page")] * 2
+
+
 def test_quality(spark, docs, nothing):
     good = [(i, words(i, 80) + ".") for i in range(0, 600, 2)]
     bad = [(i, "spam " * 60 + str(i)) for i in range(1, 600, 2)]
