@@ -94,6 +94,15 @@ def test_similar_groups(docs, nothing):
     assert drop_similar(docs).columns == docs.columns
 
 
+def test_drop_similar_with_shared_ids(spark):
+    text, other = words(5, 80), words(6, 80)
+    rows = [(1, text, "a"), (1, text + " end", "b"), (2, text + " end", "c"), (None, text, "d"), (1, other, "e"), (1, other, "e"),
+            (3, None, "f"), (3, None, "f")]
+    made = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    stay = [r.kept for r in drop_similar(made, table_bits=1 << 20).collect()]
+    assert sorted(stay) in (["a", "e", "f", "f"], ["b", "e", "f", "f"])
+
+
 def test_similar_groups_of_large_regions(spark):
     """Many edited copies of one text, and many texts that share only a passage."""
     base, passage = words(5, 200).split(), words(6, 60)
