@@ -173,10 +173,11 @@ def inclusion_proofs(rows: DataFrame, columns: list[str], order_by: str = "doc_i
     root that of the dataset. An empty table gives no rows.
     """
     carry = [c for c in (carry or [order_by]) if c not in PROOF_COLUMNS]
-    leaves = rows.select(
+    # written first: numbering reads its input twice, and should not read and hash whole rows again
+    leaves = written(rows.select(
         F.coalesce(F.concat(F.lit("="), F.col(f"`{group_by}`").cast("string")), F.lit("")).alias("tree"),
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(f"`{order_by}`").alias("place"),
-        row_digest(*[F.col(f"`{c}`") for c in columns]).alias("digest"))
+        row_digest(*[F.col(f"`{c}`") for c in columns]).alias("digest")), "leaves")
 
     def cut(nodes: DataFrame) -> DataFrame:
         return _numbered(nodes).withColumn("block", F.expr(f"number div {fanout ** block_levels}"))
