@@ -13,6 +13,12 @@ CHARACTERS_QUERY = (
     "query ($page: Int) { characters(page: $page) { results { id name status species } } }"
 )
 
+# Query of the refunds listing: a page of an account's refunds after a cursor.
+REFUNDS_QUERY = (
+    "query ($account: ID!, $first: Int, $after: ID) { refunds(account: $account, first: $first, after: $after) "
+    "{ nodes { id charge amount currency status reason created } next_cursor } }"
+)
+
 
 def products(base: str = "https://api.shopfront.example") -> Endpoint:
     """Catalogue pages of ten; seeds carry ``url`` = ``{base}/products/category/<name>``."""
@@ -27,6 +33,13 @@ def charges(token: str, base: str = "https://api.payhub.example") -> Endpoint:
                                           next_cursor_key="data[-1].id"))
 
 
+def refunds(token: str, base: str = "https://api.payhub.example") -> Endpoint:
+    """Refunds of an account by GraphQL POST, ten per page; seeds carry ``variables`` with ``account``."""
+    return Endpoint(f"{base}/graphql", "data.refunds.nodes", auth=Auth("bearer", secret=token), graphql_query=REFUNDS_QUERY,
+                    pagination=Pagination("graphql_cursor", limit=10, limit_param="first", cursor_param="after",
+                                          next_cursor_key="data.refunds.next_cursor"))
+
+
 def tickers(token: str, base: str = "https://api.quotefeed.example") -> Endpoint:
     """Reference tickers, 1000 per page, continued by ``next_url``."""
     return Endpoint(f"{base}/v3/reference/tickers", "results", auth=Auth("bearer", secret=token),

@@ -29,7 +29,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -138,13 +138,30 @@ def send(transport: Callable[[dict], dict], request: dict, retry: RetryPolicy, s
     return last, retry.attempts
 
 
-def _json_or_none(text: str | None):
+class RequestFailed(RuntimeError):
+    """A request got no usable answer, so its chain is incomplete."""
+
+
+def answered_items(text: str | None, entrypoint: str | None) -> tuple[object, list]:
+    """The document and the items of a status-200 answer.
+
+    Only an empty body has no items by right. One that is cut off, is not JSON at all or lacks
+    the entrypoint would end a chain too early, so it raises :class:`RequestFailed`.
+    """
     if text is None or not text.strip():
-        return None
+        return None, []
     try:
-        return json.loads(text)
+        doc = json.loads(text)
     except ValueError:
-        return None
+        raise RequestFailed("the answer is not JSON") from None
+    if isinstance(doc, dict) and doc.get("errors"):
+        raise RequestFailed("GraphQL errors")
+    at = doc
+    for key in entrypoint.split(".") if entrypoint else ():
+        if not isinstance(at, dict) or key not in at:
+            raise RequestFailed(f"the answer has no {entrypoint!r}")
+        at = at[key]
+    return doc, items_of(doc, entrypoint)
 
 
 def path_value(doc, path: str | None):
@@ -197,8 +214,12 @@ class Pagination:
       than ``limit`` items (an empty page included).
     * ``cursor``: ``cursor_param`` = value at ``next_cursor_key`` (``data[-1].id``).
     * ``next_url``: follow the URL at ``next_url_key``.
+    * ``graphql_cursor``: POST ``{query, variables}`` with ``variables[cursor_param]`` = value at
+      ``next_cursor_key``, null at first, and ``variables[limit_param]``.
     * ``graphql_page``: POST ``{query, variables}`` with ``variables[page_var]`` = 1, 2, ...
     * ``page_number``: ``page_param`` = 1, 2, ... until a page has no items.
+
+    One of ``stop_statuses`` ends a ``cursor`` or ``next_url`` chain; anywhere else it is a failure.
     """
 
     kind: str = "single"
@@ -227,10 +248,8 @@ class Endpoint:
     #: Query parameters that are sent but left out of the landed URL.
     secret_params: tuple[str, ...] = ()
     pagination: Pagination = Pagination()
-
-
-class RequestFailed(RuntimeError):
-    """A request got no usable answer, so its chain is incomplete."""
+    #: Seconds before the first repeat of a request, where the API asks for another pace than usual.
+    backoff: float | None = None
 
 
 def without_params(url: str, names: tuple[str, ...]) -> str:
@@ -246,12 +265,14 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
     """All pages of one chain, in order. ``seed`` may carry ``url``, ``params``, ``token``
     and ``variables``. Raises :class:`RequestFailed` after a page that is neither good nor a regular end."""
     p = endpoint.pagination
+    if endpoint.backoff is not None:
+        retry = replace(retry, backoff=endpoint.backoff)
     headers = dict(endpoint.headers)
     if endpoint.auth is not None:
         headers.update(endpoint.auth.header())
     origin = urllib.parse.urlsplit(endpoint.url).netloc
     params = {**endpoint.params, **(seed.get("params") or {})}
-    if p.limit is not None:
+    if p.limit is not None and p.kind != "graphql_cursor":
         params[p.limit_param] = p.limit
     url = seed.get("url") or endpoint.url
     token = p.initial_value if seed.get("token") is None else seed["token"]
@@ -274,6 +295,9 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
         elif p.kind == "graphql_page":
             req_url = url
             body = json.dumps({"query": endpoint.graphql_query, "variables": {**(seed.get("variables") or {}), p.page_var: page}})
+        elif p.kind == "graphql_cursor":
+            variables = {**(seed.get("variables") or {}), p.limit_param: p.limit, p.cursor_param: token}
+            body = json.dumps({"query": endpoint.graphql_query, "variables": variables})
         elif p.kind == "page_number":
             req_url = with_params(url, {**params, p.page_param: page})
         else:
@@ -287,13 +311,19 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
                               retry, sleep)
         status = resp.get("status")
         text = resp.get("body")
-        doc = _json_or_none(text)
-        items = items_of(doc, endpoint.entrypoint) if status == 200 else []
+        shown = without_params(req_url, endpoint.secret_params)
+        ended = status in p.stop_statuses and p.kind in ("cursor", "next_url")
+        doc, items, problem = None, [], None
+        if status == 200:
+            try:
+                doc, items = answered_items(text, endpoint.entrypoint)
+            except RequestFailed as exc:
+                problem = str(exc)
+        elif not ended:
+            problem = f"status {status}"
         nxt = None
-        if status == 200 and isinstance(doc, dict) and doc.get("errors"):
-            raise RuntimeError(f"GraphQL errors from {req_url}")
         if status == 200 and items:
-            if p.kind == "cursor":
+            if p.kind in ("cursor", "graphql_cursor"):
                 nxt = path_value(doc, p.next_cursor_key)
             elif p.kind == "next_url":
                 nxt = path_value(doc, p.next_url_key)
@@ -302,13 +332,13 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
             elif p.kind in ("graphql_page", "page_number"):
                 nxt = page + 1
         yield {
-            "page_no": page_no, "url": without_params(req_url, endpoint.secret_params), "request_body": body, "status": status, "body": text,
+            "page_no": page_no, "url": shown, "request_body": body, "status": status, "body": text,
             "next_token": None if nxt is None else str(nxt), "attempts": attempts,
             "fetched_at": datetime.now(timezone.utc),
         }
-        if status != 200 and status not in p.stop_statuses:
-            raise RequestFailed(f"status {status} after {attempts} attempts: {without_params(req_url, endpoint.secret_params)}")
-        if status in p.stop_statuses or p.kind == "single":
+        if problem:
+            raise RequestFailed(f"{problem} after {attempts} attempts: {shown}")
+        if ended or p.kind == "single":
             return
         if p.kind == "offset" and (not items or (p.limit is not None and len(items) < p.limit)):
             return
@@ -318,7 +348,7 @@ def walk_chain(endpoint: Endpoint, seed: dict, transport, retry: RetryPolicy, sl
         if key in seen:
             raise RuntimeError(f"repeating pagination token {key!r}")
         seen.add(key)
-        if p.kind == "cursor":
+        if p.kind in ("cursor", "graphql_cursor"):
             token = key
         elif p.kind == "next_url":
             url = key

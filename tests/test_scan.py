@@ -1,12 +1,15 @@
+import dataclasses
 import json
 import urllib.parse
 
 import pytest
 
+from shredline.sources import presets
 from shredline.sources.scan import (
     Auth,
     Endpoint,
     Pagination,
+    RequestFailed,
     RetryPolicy,
     param_requests,
     path_requests,
@@ -189,3 +192,50 @@ def test_offset_scan_strided_walks_cover_the_chain(spark):
     items = sorted(i["id"] for p in pages for i in json.loads(p.body)["items"])
     assert items == list(range(1, 13))
     assert sorted(p.page_no for p in pages) == [1, 2, 3, 4]
+
+
+def answers(*pages):
+    """A transport that gives the pages in turn."""
+    left = iter(pages)
+    return lambda request: dict(zip(("status", "body"), next(left), strict=True), headers={})
+
+
+@pytest.mark.parametrize(("pagination", "pages"), [
+    (Pagination("single"), [(400, "{}")]),
+    (Pagination("offset", limit=1), [(200, '{"items": [1]}'), (400, "{}")]),
+    (Pagination("offset", limit=1), [(200, '{"items": [1]}'), (200, '{"items": [2')]),
+    (Pagination("cursor", limit=1, next_cursor_key="items[-1]"), [(200, '{"items": [1]}'), (200, "<html>busy</html>")]),
+    (Pagination("next_url"), [(200, '{"items": [1], "next_url": "https://api.example/b"}'), (200, '{"data": []}')]),
+    (Pagination("single"), [(200, '{"errors": [{"message": "no"}], "items": []}')]),
+])
+def test_bad_answers_fail_the_chain(pagination, pages):
+    with pytest.raises(RequestFailed):
+        list(walk_chain(Endpoint("https://api.example/a", "items", pagination=pagination), {}, answers(*pages), NO_WAIT))
+
+
+@pytest.mark.parametrize(("pagination", "last"), [
+    (Pagination("cursor", limit=1, next_cursor_key="items[-1]"), (400, "{}")),
+    (Pagination("cursor", limit=1, next_cursor_key="items[-1]"), (200, " ")),
+    (Pagination("offset", limit=1), (200, '{"items": []}')),
+    (Pagination("offset", limit=1), (200, '{"items": null}')),
+])
+def test_regular_ends(pagination, last):
+    chain = walk_chain(Endpoint("https://api.example/a", "items", pagination=pagination), {}, answers((200, '{"items": [1]}'), last), NO_WAIT)
+    assert len(list(chain)) == 2
+
+
+def test_graphql_cursor_travels_in_the_body_and_endpoint_sets_backoff():
+    ep = presets.refunds("made-up-token")
+    bodies = iter(['{"data": {"refunds": {"nodes": [{"id": "r1"}], "next_cursor": "r1"}}}', None,
+                   '{"data": {"refunds": {"nodes": [{"id": "r2"}], "next_cursor": null}}}'])
+    sent, waits = [], []
+
+    def api(request):
+        sent.append(json.loads(request["body"])["variables"])
+        body = next(bodies)
+        return {"status": 200 if body else 503, "headers": {}, "body": body}
+
+    pages = list(walk_chain(dataclasses.replace(ep, backoff=7.0), {"variables": {"account": "a"}}, api,
+                            RetryPolicy(attempts=2, jitter=0.0), sleep=waits.append))
+    assert sent == [{"account": "a", "first": 10, "after": c} for c in (None, "r1", "r1")]
+    assert [p["next_token"] for p in pages] == ["r1", None] and waits == [7.0]
