@@ -18,9 +18,10 @@ from .ranking import top_k_per_group
 class AuditFailed(RuntimeError):
     """Raised by a load when a validation or audit gate fails."""
 
-    def __init__(self, stage: str, message: str):
+    def __init__(self, stage: str, message: str, checks: list[str] | None = None):
         super().__init__(f"{stage}: {message}")
         self.stage = stage
+        self.checks = checks or []
 
 
 def invalid_rows(df: DataFrame, errors_col: str = "_errors") -> DataFrame:

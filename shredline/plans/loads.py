@@ -13,30 +13,32 @@ One endpoint run goes through these steps:
    merged with a change-detecting upsert; all new snapshots become visible together
    through one manifest.
 5. **Commit** the resume token staged during the read, only after the publish; then
-   drop the stage.
+   drop the stage. The stage of a failed run stays until the next run, to look into.
 
-Runs of one endpoint are applied in ``run_id`` order; a failed run changes neither the
-targets nor the committed resume state, and a failure of one endpoint does not stop
-the others.
+Runs of one endpoint are applied in ``run_id`` order. A failed run changes neither the
+targets nor the committed resume state, and whatever made it fail, the other runs and
+endpoints go on.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import row_hash_bytes
-from ..functions.json_paths import array_at, dotted_to_jsonpath
 from ..operators.audit import AuditFailed, sql_audit
 from ..operators.shred import records, shred_table
 from ..operators.upsert import conform, target_schema, upsert
-from ..session import run_folder
+from ..session import configure, drop_folder, run_folder
 from ..sinks.state import ResumeState
 from ..sinks.store import BUCKET, SnapshotStore, bucket_of, buckets_for, write_table
+from ..sources import presets
 from ..sources.landed import good_responses, run_time
+from ..sources.progress import resume_tokens
+from ..sources.scan import Pagination
 from ..sources.specs import EndpointSpec, TableSpec, endpoint_specs
 from . import common as C
 
@@ -45,6 +47,13 @@ from . import common as C
 # buckets_for); a run then rewrites only the buckets its keys touch.
 DEFAULT_BUCKETS: int | None = None
 
+# How the endpoints that resume where the last run ended are paged; tokens hold no credentials.
+INCREMENTAL: dict[str, Pagination] = {
+    "products": presets.products().pagination,
+    "charges": presets.charges("").pagination,
+    "tickers": presets.tickers("").pagination,
+}
+
 
 @dataclass
 class RunOutcome:
@@ -54,6 +63,7 @@ class RunOutcome:
     ok: bool
     error_stage: str | None = None
     message: str | None = None
+    failed_checks: list[str] = field(default_factory=list)
 
 
 def stage_frames(pages: DataFrame, ep: EndpointSpec) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -94,15 +104,14 @@ class EndpointLoader:
         store: SnapshotStore,
         ep: EndpointSpec,
         audits: DataFrame | None = None,
-        stage_root: str | None = None,
         buckets: int | None = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.buckets = buckets
         self.store = store
         self.ep = ep
-        self.audits = audits
-        self.stage_root = stage_root or run_folder(spark, f"stage-{ep.endpoint_name}")
+        self.audits = [] if audits is None else audits.where(F.col("table_name").isin(list(ep.tables))).collect()
+        self.stage_root = run_folder(spark, f"stage-{ep.endpoint_name}")
         self.state = ResumeState(store)
 
     def run(
@@ -113,6 +122,18 @@ class EndpointLoader:
         stop_before_commit: bool = False,
     ) -> RunOutcome:
         """Load one run's pages. ``token``: the resume tokens staged by the read."""
+        ep = self.ep
+        outcome = RunOutcome(ep.source_name, ep.endpoint_name, run_id, False)
+        try:
+            self._load(pages, run_id, token, stop_before_commit)
+            outcome.ok = True
+        except AuditFailed as exc:
+            outcome.error_stage, outcome.message, outcome.failed_checks = exc.stage, str(exc), exc.checks
+        except Exception as exc:  # reported with the run; the other runs go on
+            outcome.error_stage, outcome.message = "error", f"{type(exc).__name__}: {exc}"
+        return outcome
+
+    def _load(self, pages: DataFrame, run_id: int, token: DataFrame | None, stop_before_commit: bool) -> None:
         ep = self.ep
         now = run_time(F.lit(run_id))
         recs, frames = stage_frames(pages, ep)
@@ -125,37 +146,28 @@ class EndpointLoader:
                 staged[name] = self.spark.read.parquet(path)
             if token is not None:
                 self.state.stage(ep.source_name, ep.endpoint_name, token, run_id)
-            # 3. audits: validation and grain for every table, then user audits
-            problems = {}
-            sizes = {}
-            for name, df in staged.items():
-                bad, dup, sizes[name] = gate(df, ep.tables[name])
-                if bad:
-                    problems.setdefault("validation", []).append(name)
-                elif dup:
-                    problems.setdefault("grain", []).append(name)
-            if "validation" in problems:
-                raise AuditFailed("validation", ", ".join(problems["validation"]))
-            if "grain" in problems:
-                raise AuditFailed("grain", ", ".join(problems["grain"]))
-            self._user_audits(staged)
-            # 4. publish every table together
-            snapshots = {}
-            for name, df in staged.items():
-                entry = self._merge(name, df.drop("_errors", "etl_row_hash"), now, sizes[name])
-                if entry is not None:
-                    snapshots[name] = entry
-            self.store.publish(snapshots)
-            if stop_before_commit:
-                raise AuditFailed("stopped", "stopped between publish and commit")
-            # 5. commit the resume token of this run only
-            if token is not None:
-                self.state.commit(ep.source_name, ep.endpoint_name, run_id, now)
-            return RunOutcome(ep.source_name, ep.endpoint_name, run_id, True)
-        except AuditFailed as exc:
-            return RunOutcome(ep.source_name, ep.endpoint_name, run_id, False, exc.stage, str(exc))
         finally:
             recs.unpersist()
+        # 3. audits: validation and grain for every table, then user audits
+        found = {name: gate(df, ep.tables[name]) for name, df in staged.items()}
+        for problem, which in (("validation", 0), ("grain", 1)):
+            if tables := [name for name, counts in found.items() if counts[which]]:
+                raise AuditFailed(problem, ", ".join(tables))
+        self._user_audits(staged)
+        # 4. publish every table together
+        snapshots = {}
+        for name, df in staged.items():
+            entry = self._merge(name, df.drop("_errors", "etl_row_hash"), now, found[name][2])
+            if entry is not None:
+                snapshots[name] = entry
+        self.store.publish(snapshots)
+        if stop_before_commit:
+            raise AuditFailed("stopped", "stopped between publish and commit")
+        # 5. commit the resume token of this run only; the stage has served
+        if token is not None:
+            self.state.commit(ep.source_name, ep.endpoint_name, run_id, now)
+        for name in staged:
+            drop_folder(self.spark, f"{self.stage_root}/{name}")
 
     def _merge(self, name: str, stage: DataFrame, now, stage_rows: int):
         """Upsert one table; returns its new store entry, or None when nothing changed.
@@ -194,21 +206,28 @@ class EndpointLoader:
             merged.unpersist()
 
     def _user_audits(self, staged: dict[str, DataFrame]) -> None:
-        if self.audits is None:
+        """Run the users' checks on this run's stage, in a session of their own, so that its
+        ``stage_<table>`` views are never those of another run. A query that fails counts as a
+        failed check."""
+        if not self.audits:
             return
-        checks = self.audits.where(F.col("table_name").isin(list(staged))).collect()
-        if not checks:
-            return
-        for name, df in staged.items():
-            df.drop("_errors", "etl_row_hash").createOrReplaceTempView(f"stage_{name}")
-        failed: dict[str, list[str]] = {}
-        for row in checks:
-            res = sql_audit(self.spark, row["table_name"], row["audit_sql"]).collect()
-            for r in res:
-                if not r["passed"]:
-                    failed.setdefault(row["table_name"], []).append(r["audit_name"])
+        session = configure(self.spark.newSession())
+        for name in staged:
+            session.read.parquet(f"{self.stage_root}/{name}").drop("_errors", "etl_row_hash").createOrReplaceTempView(
+                f"stage_{name}")
+        failed, notes = [], []
+        for check in self.audits:
+            try:
+                checked = sql_audit(session, check["table_name"], check["audit_sql"]).collect()
+                # a query without a row has no values, so it is named as a whole
+                bad = [check["audit_name"]] if all(r["value"] is None and not r["passed"] for r in checked) else [
+                    r["audit_name"] for r in checked if not r["passed"]]
+            except Exception as exc:
+                bad = [check["audit_name"]]
+                notes.append(f"{check['audit_name']}: {type(exc).__name__}")
+            failed += bad
         if failed:
-            raise AuditFailed("audit", "; ".join(f"{t}: {', '.join(n)}" for t, n in sorted(failed.items())))
+            raise AuditFailed("audit", "; ".join([", ".join(sorted(failed)), *notes]), sorted(failed))
 
 
 def runs_of(pages: DataFrame) -> list[int]:
@@ -222,8 +241,12 @@ def replay(
     endpoints: list[str],
     store: SnapshotStore | None = None,
     initial: dict[str, DataFrame] | None = None,
+    audits: DataFrame | None = None,
 ) -> tuple[SnapshotStore, list[RunOutcome]]:
-    """Load every landed run of the endpoints, runs in order, into one store."""
+    """Load every landed run of the endpoints, runs in order, into one store.
+
+    Endpoints that resume where the last run ended commit their tokens after each publish.
+    """
     spec_map = C.specs(spark, folder)
     eps = endpoint_specs(spec_map)
     store = store or SnapshotStore(spark, run_folder(spark, "targets"))
@@ -234,10 +257,15 @@ def replay(
     outcomes = []
     for key in sorted(k for k in eps if k[1] in endpoints):
         ep = eps[key]
-        pages = good_responses(landed, [ep.endpoint_name])
-        loader = EndpointLoader(spark, store, ep)
-        for run_id in runs_of(pages):
-            outcomes.append(loader.run(pages.where(F.col("run_id") == run_id), run_id))
+        loader = EndpointLoader(spark, store, ep, audits)
+        paging = INCREMENTAL.get(ep.endpoint_name)
+        # the runs are listed without reading a body
+        for run_id in runs_of(landed.where((F.col("endpoint_name") == ep.endpoint_name) & (F.col("status") == 200))):
+            pages = good_responses(landed.where(F.col("run_id") == run_id), [ep.endpoint_name])
+            if pages.isEmpty():
+                continue
+            token = None if paging is None else resume_tokens(pages, ep.entrypoint, paging).drop("run_id")
+            outcomes.append(loader.run(pages, run_id, token))
     return store, outcomes
 
 
@@ -316,13 +344,22 @@ def full_refresh_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Discard the stored charges and their resume state, then rebuild from the landed runs."""
     spec = C.specs(spark, folder)["charges"]
     store = SnapshotStore(spark, run_folder(spark, "targets"))
-    state = ResumeState(store)
-    state.reset("payhub", "charges")
-    store.publish({}, drop=("charges",))
+    ResumeState(store).reset("payhub", "charges", drop=("charges",))
     store, _ = replay(spark, folder, ["charges"], store=store)
     return _final(store, spec).select(*spec.column_names, "etl_created_at", "etl_updated_at")
 
 
+def audit_gated_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every endpoint's runs loaded with the users' audits as the last gate before publishing;
+    one row per run with the gate and the checks that kept it out."""
+    endpoints = sorted({ep for t in C.specs(spark, folder).values() for ep in t.endpoints})
+    _, outcomes = replay(spark, folder, endpoints, audits=C.read_table(spark, folder, "audit_checks"))
+    return spark.createDataFrame(
+        [(o.source_name, o.endpoint_name, o.run_id, o.error_stage, o.failed_checks) for o in outcomes],
+        "source_name string, endpoint_name string, run_id bigint, failed_gate string, failed_checks array<string>",
+    )
+
+
 def load_all_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Every endpoint's runs loaded in order; one outcome row per endpoint run."""
     spec = C.specs(spark, folder)["charges"]
@@ -337,27 +374,6 @@ def load_all_endpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- incremental next-URL loads ------------------------------------------------------
 
-def last_nonempty_urls(pages: DataFrame, entrypoint: str) -> DataFrame:
-    """Per (run, chain): URL of the highest-numbered good page with items."""
-    items = F.coalesce(F.size(array_at(F.col("doc"), dotted_to_jsonpath(entrypoint))), F.lit(0))
-    # the body is dropped before the aggregate: a long chain is a partial aggregate of
-    # small rows, not a sort of its pages in one task
-    nonempty = pages.where(items > 0).select("run_id", "chain_id", "page_no", "fetched_at", "url")
-    return nonempty.groupBy("run_id", "chain_id").agg(
-        F.max_by("url", F.struct("page_no", "fetched_at")).alias("watermark"))
-
-
-def resume_from(pages: DataFrame, committed: DataFrame | None) -> DataFrame:
-    """Pages a resumed run reads: from the committed watermark page of its chain onward
-    (that page's items are kept). Chains without a committed token read everything."""
-    if committed is None:
-        return pages
-    starts = pages.join(committed.select("chain_id", F.col("watermark_committed").alias("_wm")), "chain_id") \
-        .where(F.col("url") == F.col("_wm")).groupBy("run_id", "chain_id").agg(F.min("page_no").alias("_start"))
-    p = pages.join(starts, ["run_id", "chain_id"], "left")
-    return p.where(F.col("_start").isNull() | (F.col("page_no") >= F.col("_start"))).drop("_start")
-
-
 def tickers_replay(spark: SparkSession, folder: str, stop_each_run: bool = False) -> SnapshotStore:
     spec_map = C.specs(spark, folder)
     ep = endpoint_specs(spec_map)[("quotefeed", "tickers")]
@@ -367,9 +383,8 @@ def tickers_replay(spark: SparkSession, folder: str, stop_each_run: bool = False
         attempts = 2 if stop_each_run else 1
         for attempt in range(attempts):
             loader = EndpointLoader(spark, SnapshotStore(spark, store.root), ep)
-            committed = loader.state.committed(ep.source_name, ep.endpoint_name)
-            run_pages = resume_from(pages.where(F.col("run_id") == run_id), committed)
-            token = last_nonempty_urls(run_pages, ep.entrypoint).drop("run_id")
+            run_pages = pages.where(F.col("run_id") == run_id)
+            token = resume_tokens(run_pages, ep.entrypoint, INCREMENTAL["tickers"]).drop("run_id")
             loader.run(run_pages, run_id, token=token, stop_before_commit=stop_each_run and attempt == 0)
     return SnapshotStore(spark, store.root)
 

@@ -68,10 +68,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+#: Folders made by this application; nothing else is ever removed.
+_MADE: set[str] = set()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root}/{WORK_SUBDIR}/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
+    _MADE.add(path)
     return path
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder beneath one that :func:`run_folder` made in this application."""
+    if not any(path.startswith(made + "/") for made in _MADE):
+        raise ValueError(f"not made by this application: {path}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

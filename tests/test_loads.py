@@ -1,13 +1,16 @@
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from shredline.operators.upsert import target_schema
-from shredline.plans.loads import EndpointLoader, last_nonempty_urls, resume_from
+from shredline.plans.loads import EndpointLoader
 from shredline.session import run_folder
 from shredline.sinks.state import ResumeState
 from shredline.sinks.store import SnapshotStore
 from shredline.sources.landed import good_responses
+from shredline.sources.progress import gaps, resume_tokens
+from shredline.sources.scan import Pagination
 from shredline.sources.specs import ColumnSpec, EndpointSpec, TableSpec
 
 from .conftest import pages_frame
@@ -72,7 +75,7 @@ def test_stop_before_commit_then_rerun_is_idempotent(spark):
             (2, "items", 202601010000, 7, 2, "u2", 200, body([{"id": 2, "name": "b"}])),
             (3, "items", 202601010000, 7, 3, "u3", 200, body([]))]
     pages = good_responses(pages_frame(spark, rows), ["items"])
-    token = last_nonempty_urls(pages, "results").drop("run_id")
+    token = resume_tokens(pages, "results", Pagination("next_url")).drop("run_id")
     first = EndpointLoader(spark, store, EP).run(pages, 202601010000, token=token, stop_before_commit=True)
     assert first.error_stage == "stopped"
     reopened = SnapshotStore(spark, store.root)
@@ -84,8 +87,61 @@ def test_stop_before_commit_then_rerun_is_idempotent(spark):
     assert final(done, ITEMS) == before
     committed = {r.chain_id: r.watermark_committed for r in ResumeState(done).committed("src", "items").collect()}
     assert committed == {7: "u2"}
-    # a resumed run reads from the committed page onward, keeping that page's items
-    assert sorted(r.page_no for r in resume_from(pages, ResumeState(done).committed("src", "items")).collect()) == [2, 3]
+
+
+def audit(name, sql, table="items"):
+    return table, name, sql
+
+
+def test_user_audits_gate_the_publish_and_fail_one_run_only(spark):
+    """One query that fails, one without a row and one false check keep a run out; the next run goes on."""
+    store = SnapshotStore(spark, run_folder(spark, "t-audits"))
+    audits = spark.createDataFrame([
+        audit("names", "SELECT count(*) = 0 AS no_z, count(*) AS many FROM {table} WHERE name <> 'z'"),
+        audit("broken", "SELECT missing_column FROM {table} WHERE name = 'q'"),
+        audit("rowless", "SELECT 1 AS one FROM stage_item_tags WHERE tag = 'none'"),
+        audit("nothing", "SELECT CAST(NULL AS INT) AS unknown"),
+    ], "table_name string, audit_name string, audit_sql string")
+    loader = EndpointLoader(spark, store, EP, audits)
+    run1 = [(1, "items", 202601010000, 1, 1, "u1", 200, body([{"id": 1, "name": "a"}]))]
+    out = loader.run(good_responses(pages_frame(spark, run1), ["items"]), 202601010000)
+    assert (out.ok, out.error_stage, out.failed_checks) == (False, "audit", ["broken", "no_z", "rowless"])
+    assert SnapshotStore(spark, store.root).path("items") is None
+    assert spark.read.parquet(f"{loader.stage_root}/items").count() == 1  # a failed run's stage can be looked into
+
+    loader.audits = loader.audits[3:]
+    assert loader.run(good_responses(pages_frame(spark, run1), ["items"]), 202601010000).ok
+    assert set(final(SnapshotStore(spark, store.root), ITEMS)) == {(1, "a")}
+    assert not os.path.exists(f"{loader.stage_root}/items")
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("stage_")]
+
+
+def test_any_error_stays_with_its_run(spark):
+    loader = EndpointLoader(spark, SnapshotStore(spark, run_folder(spark, "t-error")), EP)
+    out = loader.run(spark.range(1), 202601010000)
+    assert (out.ok, out.error_stage) == (False, "error") and "doc" in out.message
+
+
+def test_gaps_of_a_run(spark):
+    rows = [(1, "items", 1, 7, 1, "u1", 200, body([{"id": 1}], "u2")), (2, "items", 1, 7, 2, "u2", 200, body([{"id": 2}], "u3")),
+            (3, "items", 2, 7, 1, "u1", 503, None), (4, "items", 2, 7, 1, "u1", 200, body([])),
+            (5, "items", 3, 7, 1, "u1", 200, body([], "u2")), (6, "items", 3, 7, 2, "u2", 200, '{"results": [')]
+    pages = pages_frame(spark, rows)
+    found = gaps(pages, good_responses(pages, ["items"]), Pagination("next_url")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 7, "not_requested", "u3"), (3, 7, "unanswered", "u2")]
+
+
+def test_reset_forgets_tokens_and_target_together(spark):
+    store = SnapshotStore(spark, run_folder(spark, "t-reset"))
+    rows = [(1, "items", 202601010000, 7, 1, "u1", 200, body([{"id": 1, "name": "a"}]))]
+    pages = good_responses(pages_frame(spark, rows), ["items"])
+    token = resume_tokens(pages, "results", Pagination("next_url")).drop("run_id")
+    assert EndpointLoader(spark, store, EP).run(pages, 202601010000, token=token).ok
+    version = store.version
+    ResumeState(store).reset("src", "items", drop=("items",))
+    again = SnapshotStore(spark, store.root)
+    assert again.version == version + 1 and again.path("items") is None
+    assert ResumeState(again).committed("src", "items").count() == 0
 
 
 def test_unchanged_rerun_writes_nothing_and_updates_touch_one_bucket(spark):
