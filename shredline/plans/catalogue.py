@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from ..functions.coerce import coerce_at, coerce_sql
 from ..functions.json_paths import array_at, is_object
 from ..functions.text import normalized_name
+from ..operators.history import extend_history
 from ..operators.ranking import top_k
 from ..operators.shred import records, shred_table
+from ..session import run_folder
+from ..sinks.store import SnapshotStore
+from ..sources.landed import good_responses, run_time
 from . import common as C
 
 
-
 def product_records(spark: SparkSession, folder: str) -> DataFrame:
     """Product records (objects) with their id converted; every read, every run."""
     recs = records(C.good(spark, folder, "products"), "products")
@@ -75,6 +78,22 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def product_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each product with the span in which it held, run after run."""
+    spec = C.specs(spark, folder)["products"]
+    values = [c for c in spec.column_names if c not in spec.key]
+    store = SnapshotStore(spark, run_folder(spark, "history"))
+    landed = C.landed(spark, folder).where(F.col("endpoint_name").isin(list(spec.endpoints)))
+    for run_id in [r[0] for r in landed.select("run_id").distinct().orderBy("run_id").collect()]:
+        pages = good_responses(landed.where(F.col("run_id") == run_id), spec.endpoints)
+        rows = shred_table(records(pages, spec.entrypoint), spec, keep=("fetched_at", "page_id", "position"), with_errors=False)
+        states = rows.where("id is not null").groupBy(*spec.key).agg(
+            F.max_by(F.struct(*values), F.struct("fetched_at", "page_id", "position")).alias("row"))
+        extend_history(store, "product_history", states.select(*spec.key, "row.*", run_time(F.lit(run_id)).alias("at")),
+                       spec.key, values)
+    return store.read("product_history").select(*spec.key, "version", "valid_from", "valid_to", *values)
+
+
 def review_rows(spark: SparkSession, folder: str, latest_only: bool) -> DataFrame:
     """Review elements of product records, with the product id and run."""
     p = latest_products(spark, folder) if latest_only else product_records(spark, folder)
