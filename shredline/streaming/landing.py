@@ -8,8 +8,6 @@
   ``fetched_at``; late rows still count in their own window (the aggregate keeps its
   windows rather than closing them by watermark), and each micro-batch publishes the
   whole report atomically.
-* :func:`charges_upsert` loads each micro-batch of charge responses through the same
-  validate, audit and merge steps as the batch load.
 """
 
 from __future__ import annotations
@@ -116,44 +114,3 @@ def streaming_failure_alerts(spark: SparkSession, folder: str, min_rows: int = 5
     r = _run_window_report(spark, folder, "10 minutes", "failure_windows")
     return r.where((F.col("rows") >= min_rows) & (F.col("failed") > F.col("rows") * share)).select(
         "endpoint_name", "window_start", "rows", F.col("failed").alias("failures"))
-
-
-def charges_upsert(spark: SparkSession, folder: str, store: SnapshotStore, checkpoint: str) -> StreamingQuery:
-    """Each micro-batch of landed charge responses validated, audited and merged."""
-    from ..plans.loads import EndpointLoader, runs_of
-    from ..sources.landed import good_responses
-    from ..sources.specs import endpoint_specs
-
-    ep = endpoint_specs(C.specs(spark, folder))[("payhub", "charges")]
-    stage_root = run_folder(spark, "stream-stage-charges")
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        pages = good_responses(batch.where(F.col("endpoint_name") == "charges"), ["charges"]).cache()
-        loader = EndpointLoader(spark, SnapshotStore(spark, store.root), ep, stage_root=stage_root)
-        for run_id in runs_of(pages):
-            outcome = loader.run(pages.where(F.col("run_id") == run_id), run_id)
-            if not outcome.ok:
-                raise RuntimeError(f"charges batch {batch_id} run {run_id}: {outcome.message}")
-        pages.unpersist()
-
-    stream = landed_stream(spark, folder, max_files_per_trigger=1)
-    return (
-        deduplicated(stream).writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(load_batch).trigger(availableNow=True).start()
-    )
-
-
-def streaming_charges_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The charge store after a streaming load of every landed charge response."""
-    from ..operators.upsert import conform, target_schema
-
-    spec = C.specs(spark, folder)["charges"]
-    root = run_folder(spark, "charges-stream")
-    store = SnapshotStore(spark, f"{root}/store")
-    from ..sinks.store import buckets_for
-
-    initial = conform(C.read_table(spark, folder, "charge_store"), spec.schema())
-    store.publish({"charges": store.stage_buckets("charges", initial, spec.key, buckets_for(initial.count()))})
-    charges_upsert(spark, folder, store, f"{root}/_checkpoint").awaitTermination()
-    final = SnapshotStore(spark, store.root).read("charges", target_schema(spec.schema(), spec.key))
-    return final.select(*spec.column_names, "etl_created_at", "etl_updated_at")

@@ -1,7 +1,14 @@
 import datetime as dt
+import json
 import os
 import tempfile
 
+import pytest
+
+from shredline.session import run_folder
+from shredline.sinks.store import SnapshotStore
+from shredline.sources.specs import ColumnSpec, TableSpec
+from shredline.streaming.charges import AnswerMerge
 from shredline.streaming.landing import INGEST_COLUMNS, ingest
 
 from .conftest import pages_frame
@@ -31,8 +38,6 @@ def test_ingest_once_across_restarts(spark):
 
 
 def test_window_report_counts_late_rows_in_their_own_hour(spark):
-    from shredline.session import run_folder
-    from shredline.sinks.store import SnapshotStore
     from shredline.streaming.landing import window_report
 
     src = tempfile.mkdtemp(prefix="landing-win-")
@@ -55,3 +60,41 @@ def test_window_report_counts_late_rows_in_their_own_hour(spark):
     got = {(r.window_start.replace(tzinfo=None), r.rows, r.good, r.failed)
            for r in SnapshotStore(spark, store.root).read("w").collect()}
     assert got == {(T, 3, 2, 1), (T + dt.timedelta(hours=1), 1, 0, 0)}
+
+
+ITEMS = TableSpec("items", (
+    ColumnSpec("id", "root.id", "bigint", 1, True, False),
+    ColumnSpec("name", "root.name", "string", 2, False, False),
+), "src", ("items",), "results")
+RUN1, RUN2 = 202601010000, 202601150000
+
+
+def items_page(page_id, run, url, items, minutes, status=200):
+    body = None if items is None else json.dumps({"results": [{"id": i, "name": n} for i, n in items]})
+    return (page_id, "items", run, 1, page_id, url, status, body, T + dt.timedelta(minutes=minutes))
+
+
+# made-up answers: a request answered twice with other items, one late, one invalid, one that never worked
+ANSWERS = [
+    items_page(1, RUN1, "u1", [(1, "old"), (2, "b")], 1), items_page(2, RUN1, "u1", [(1, "new"), (3, "c")], 9),
+    items_page(3, RUN1, "u2", [(4, "d"), (9, "kept")], 2), items_page(4, RUN2, "u1", [(1, "later"), (3, "c"), (8, "x")], 60),
+    items_page(5, RUN2, "u2", [(5, None), (6, "lost with its page")], 61), items_page(6, RUN2, "u3", None, 62, 503),
+]
+
+
+@pytest.mark.parametrize("batches", [
+    [[0, 1, 2, 3, 4, 5]], [[0], [1], [2], [3], [4], [5]], [[5, 4, 3], [2, 1], [0, 1]], [[1, 3], [0, 2, 4], [3, 5]],
+], ids=["one", "each", "backwards", "mixed"])
+def test_answers_merge_alike_however_they_are_cut(spark, batches):
+    stored = spark.createDataFrame([(1, "stored", T, None), (7, "unlisted", T, None), (9, "kept", T, None)],
+                                   "id long, name string, etl_created_at timestamp, etl_updated_at timestamp")
+    store = SnapshotStore(spark, run_folder(spark, "t-answers"))
+    merge = AnswerMerge(spark, store, ITEMS, stored)
+    for batch in batches:
+        merge.merge(pages_frame(spark, [ANSWERS[i] for i in batch]))
+    done = SnapshotStore(spark, store.root)
+    first, second = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 15)
+    assert {tuple(r) for r in done.read("items").collect()} == {
+        (1, "later", T, second), (3, "c", first, None), (4, "d", first, None), (7, "unlisted", T, None),
+        (8, "x", second, None), (9, "kept", T, None)}
+    assert [tuple(r) for r in done.read("_rejected").collect()] == [(5, ["name:missing"])]
