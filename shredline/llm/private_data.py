@@ -40,6 +40,8 @@ SHAPES = {
     "phone": r"^[(0-9](?:(?:[^0-9A-Za-z\s]*[0-9]){9,14}|(?:[^0-9A-Za-z]*[0-9]){6,14})(?!\S)",
 }
 ROUNDS = 3
+#: Matches of a text that are placed together.
+SLICE = 500
 #: A pattern needs so many different seeds, and this score, before it reveals others.
 MIN_SEEDS = 5
 MIN_SCORE = 0.8
@@ -59,16 +61,20 @@ def _matches(text: str, kind: str, form: str, longer: int = 0) -> str:
     form = form.replace("\\", "\\\\").replace("'", "\\'")
     more = f", regexp_extract_all({text}, '{form}', {longer})" if longer else ""
     value = "if(length(x.`2`) > length(x.`0`), x.`2`, x.`0`)" if longer else "x.`0`"
+    # in slices, so that the list of a text with very many matches is not copied for each of them
     return f"""aggregate(
-        arrays_zip(regexp_extract_all({text}, '{form}', 0), split({text}, '{form}', -1){more}),
-        named_struct('at', 0, 'tail', '', 'found', cast(array() as {_FOUND})),
+        transform(array(arrays_zip(regexp_extract_all({text}, '{form}', 0), split({text}, '{form}', -1){more})),
+                  z -> transform(sequence(0, size(z) div {SLICE}), i -> slice(z, i * {SLICE} + 1, {SLICE})))[0],
+        named_struct('at', 0, 'tail', '', 'found', cast(array() as array<{_FOUND}>)),
+        (all, part) -> aggregate(part, named_struct('at', all.at, 'tail', all.tail, 'found', cast(array() as {_FOUND})),
         (s, x) -> named_struct(
             'at', s.at + length(x.`1`) + coalesce(length(x.`0`), 0),
             'tail', if(x.`0` is null, '', right(concat(s.tail, x.`1`, x.`0`), 80)),
             'found', if(x.`0` is null, s.found, concat(s.found, array(named_struct(
                 'kind', {kind}, 'start', s.at + length(x.`1`), 'end', s.at + length(x.`1`) + length({value}), 'value', {value},
                 'before', slice(reverse(regexp_extract_all(lower(right(concat(s.tail, x.`1`), 80)), '\\\\S+', 0)), 1, 2)))))),
-        s -> s.found)"""
+        s -> named_struct('at', s.at, 'tail', s.tail, 'found', concat(all.found, array(s.found)))),
+        all -> flatten(all.found))"""
 
 
 def _digits(value: str) -> str:
@@ -172,8 +178,10 @@ def listed(spans: str) -> Column:
 
 
 def all_spans() -> Column:
-    """Base and added spans in order of place."""
-    return F.expr("array_sort(concat(base, added), (a, b) -> if(a.start != b.start, a.start - b.start, a.end - b.end))")
+    """Base and added spans by place, then kind as listed in KINDS, then end."""
+    kind = "array_position(array(" + ", ".join(map(repr, KINDS)) + "), {}.kind)"
+    return F.expr(f"""array_sort(concat(base, added), (a, b) -> case when a.start != b.start then a.start - b.start
+        when a.kind != b.kind then cast({kind.format('a')} - {kind.format('b')} as int) else a.end - b.end end)""")
 
 
 def mask_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,8 +2,9 @@
 
 A line that stands on a large share of a host's pages is navigation, a footer or an
 advertisement there, however rare it is on the web as a whole. Lines are counted once per
-page and host; a line above the ratio is dropped from every page of the host. A line of only
-one page is kept however small the host is, also if that page was delivered repeatedly.
+page and host; a line above the ratio is dropped from every page of the host. A page is one
+URL, however often and under whatever ids it was fetched. However small the host is, a line
+is kept if only one page has it, or if all pages that have it say the same from top to bottom.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .inputs import written
+
 #: A line on more than this share of a host's pages is boilerplate.
 MAX_RATIO = 0.2
 
@@ -42,14 +45,17 @@ def page_lines(html: Column) -> Column:
 def site_boilerplate(lines: DataFrame, max_ratio: float) -> DataFrame:
     """``host, common``: hashes of the lines above the ratio, for hosts that have any.
 
-    ``lines`` has ``host``, ``lines`` and ``page``, which tells pages apart. At most (lines per page / max_ratio) lines of a
-    host can pass, so the arrays stay short on the largest host too.
+    ``lines`` has ``host``, ``lines`` and ``page``, which tells pages apart. At most
+    (lines per page / max_ratio) lines of a host can pass, so the arrays stay short on the largest
+    host too.
     """
-    totals = lines.groupBy("host").agg(F.count("*").alias("pages"))
+    totals = lines.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    hashed = F.transform("lines", lambda x: F.xxhash64(x))
     counts = (
-        lines.select("host", "page", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
-        .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("page").alias("one"), F.max("page").alias("other"))
-        .where("one != other")
+        lines.select("host", "page", F.xxhash64("lines").alias("content"), F.explode(F.array_distinct(hashed)).alias("line"))
+        .groupBy("host", "line", "page").agg(F.min("content").alias("one"), F.max("content").alias("other"))
+        .groupBy("host", "line").agg(F.count("*").alias("n"), F.min("one").alias("one"), F.max("other").alias("other"))
+        .where("n > 1 and one != other")
     )
     return (
         counts.join(totals, "host").where(F.col("n") > max_ratio * F.col("pages"))
@@ -66,8 +72,10 @@ def drop_site_lines(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     pages without a host form one site of their own. Other columns are not read.
     """
     lines = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
-                         page_lines(F.col(html_col)).alias("lines"), F.xxhash64(id_col, url_col).alias("page"))
-    common = site_boilerplate(lines.select("host", "lines", "page"), max_ratio)
+                         page_lines(F.col(html_col)).alias("lines"),
+                         F.when(F.col(url_col).isNull(), F.xxhash64(id_col)).otherwise(F.xxhash64(url_col)).alias("page"))
+    # written, so that Spark knows its size: few hosts' lines are broadcast, and no page is shuffled
+    common = written(site_boilerplate(lines.select("host", "lines", "page"), max_ratio), "boilerplate")
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.array_contains("common", F.xxhash64(x))))
     return lines.join(common, "host", "left").withColumn("kept", kept).select(

@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once; a longer text is handled alone.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
+#: Bytes hashed at once, which take 44 times as much memory for a moment.
+WINDOW_BYTES = 1 << 18
 
 SPACES = b" \t\n\x0b\x0c\r"
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
@@ -58,19 +60,41 @@ class Texts:
         self.ends = np.flatnonzero(word[:-1] & after[1:]) + 1
         #: First word of each text, and the end of the last.
         self.word_bounds = np.searchsorted(self.starts, bounds)
-        self._sums = None
 
     @property
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(self.n), np.diff(self.word_bounds))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of byte ranges, A-Z and a-z alike."""
-        if self._sums is None:
-            self._sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(_CODES[self.data] * _power(_BASE, len(self.data)), out=self._sums[1:])
-        inverse = _power(_INVERSE, len(self.data) + 1)
-        return mixed((self._sums[ends] - self._sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+        """Hashes of byte ranges in ascending order, A-Z and a-z alike.
+
+        A range's hash is the same wherever it stands, so long texts are hashed window by window.
+        """
+        sums = np.zeros(len(starts), np.uint64)
+        long = ends - starts > WINDOW_BYTES
+        for i in np.flatnonzero(long):
+            sums[i] = self._long_sum(int(starts[i]), int(ends[i]))
+        short = np.flatnonzero(~long)
+        first = 0
+        while first < len(short):
+            base = int(starts[short[first]])
+            last = int(np.searchsorted(starts[short], base + WINDOW_BYTES))
+            here = short[first:last]
+            begin, end = starts[here] - base, ends[here] - base
+            data = self.data[base:base + int(end.max())]
+            running = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_CODES[data] * _power(_BASE, len(data)), out=running[1:])
+            sums[here] = (running[end] - running[begin]) * _power(_INVERSE, len(data) + 1)[begin]
+            first = last
+        return mixed(sums + (ends - starts).astype(np.uint64))
+
+    def _long_sum(self, start: int, end: int) -> int:
+        total = 0
+        for at in range(start, end, WINDOW_BYTES):
+            data = self.data[at:min(at + WINDOW_BYTES, end)]
+            part = int(np.sum(_CODES[data] * _power(_BASE, len(data)), dtype=np.uint64))
+            total += part * pow(int(_BASE), at - start, 1 << 64)
+        return total % (1 << 64)
 
     def word_hashes(self) -> np.ndarray:
         return self.hashes(self.starts, self.ends)

@@ -5,8 +5,10 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -14,13 +16,14 @@ from shredline.llm.byte_pairs import decoded, encode_documents
 from shredline.llm.exact_dedup import copy_groups, drop_copies
 from shredline.llm.fingerprints import fingerprint_difference, follow_documents
 from shredline.llm.fit_packing import pack_best_fit
-from shredline.llm.private_data import mask_private, private_spans
+from shredline.llm.private_data import all_spans, listed, mask_private, private_spans
 from shredline.llm.quality import keep_good, quality_score, train_quality
 from shredline.llm.similar_texts import drop_similar, similar_groups
 from shredline.llm.site_lines import drop_site_lines
 from shredline.llm.tier_packing import pack_tiers
 from shredline.llm.token_counts import length_histogram, limit_totals
 from shredline.llm.tokens import PATTERN, rank_file, read_ranks
+from shredline.llm.words import chunks
 
 SCHEMA = "doc_id long, text string, kept string, id long"
 
@@ -103,6 +106,12 @@ def test_drop_similar_with_shared_ids(spark):
     assert sorted(stay) in (["a", "e", "f", "f"], ["b", "e", "f", "f"])
 
 
+def test_drop_similar_with_clashing_names(spark):
+    made = spark.createDataFrame([(1, words(3, 40), 5, 6), (2, words(3, 40), 7, 8)],
+                                 "doc_id long, text string, changed_id long, changed_hash long")
+    assert [tuple(r)[2:] for r in drop_similar(made).collect()] == [(5, 6)]
+
+
 def test_similar_groups_of_large_regions(spark):
     """Many edited copies of one text, and many texts that share only a passage."""
     base, passage = words(5, 200).split(), words(6, 60)
@@ -237,7 +246,7 @@ def test_private_data_behind_labels(spark):
 
 
 def test_site_lines(spark):
-    rows = [(i, "https://WWW.site.example:80/p", f"<nav>Home</nav><p>Text {i}</p><script>x</script>") for i in range(20)]
+    rows = [(i, f"https://WWW.site.example:80/p{i}", f"<nav>Home</nav><p>Text {i}</p><script>x</script>") for i in range(20)]
     rows += [(100, "http://other.example", "<p>Home</p>"), (101, None, None), (None, "x", "plain\nHome")]
     got = {r.page_id: r for r in drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert (got[3].host, got[3].text, got[3].n_dropped) == ("site.example", "Text 3", 1)
@@ -251,6 +260,57 @@ def test_lines_of_small_sites(spark):
     assert got == [(i, f"Text {i}") for i in range(4)] + [(10, "Only page")] * 2
 
 
+def test_pages_fetched_again(spark):
+    """One URL under two ids, changed and unchanged, and one page under two URLs lose nothing."""
+    rows = [(1, "http://a.example/x", "<p>One</p><p>Two</p>"), (2, "http://a.example/x", "<p>One</p><p>Two</p>"),
+            (3, "http://b.example/x", "<p>One</p><p>Two</p>"), (4, "http://b.example/x", "<p>One</p><p>New</p>"),
+            (5, "http://c.example/x", "<p>One</p><p>Two</p>"), (6, "http://c.example/y", "<p>One</p><p>Two</p>")]
+    got = {r.page_id: r.text for r in drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "One\nNew" if i == 4 else "One\nTwo" for i in range(1, 7)}
+
+
+def test_site_lines_against_plain_counts(spark):
+    rnd = random.Random(4)
+    rows = [(i, f"http://h{rnd.randrange(6)}.example/{rnd.randrange(40)}", "\n".join(f"line {int(rnd.expovariate(0.3))}" for _ in range(4)))
+            for i in range(150)]
+    hosts = collections.defaultdict(lambda: collections.defaultdict(set))
+    for _, url, text in rows:
+        hosts[url.split("/")[2]][url].add(text)
+    got = {r.page_id: r.text for r in drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i, url, text in rows:
+        urls, kept = hosts[url.split("/")[2]], []
+        for line in text.split("\n"):
+            having = [(u, t) for u, texts in urls.items() for t in texts if line in t.split("\n")]
+            pages = len({u for u, _ in having})
+            if not (pages > 1 and len({t for _, t in having}) > 1 and pages > 0.2 * len(urls)):
+                kept.append(line)
+        assert got[i] == "\n".join(kept)
+
+
+# All personal data here is made up for the test.
+def test_spans_in_order_of_place_and_kind(spark):
+    row = private_spans(spark.createDataFrame([(1, "10.0.0.1@host.example")], "doc_id long, text string")).select(
+        listed("base").alias("base"), all_spans().alias("every")).withColumn("every", listed("every")).first()
+    assert row.base == row.every == "email:0:21,ip:0:8"
+
+
+def test_text_of_very_many_numbers(spark):
+    """Time grows with the length, not with its square."""
+    text = " ".join(str(1_000_000 + i) for i in range(60_000)) + " a@b.example"
+    started = time.monotonic()
+    row = private_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.kind, s.start) for s in row.base] == [("email", len(text) - 11)]
+    assert time.monotonic() - started < 90
+
+
+def test_long_words_hash_alike_wherever_they_stand():
+    long = "AbC" * 200_000
+    (_, _, alone), = chunks(pa.array([long]))
+    (_, _, within), = chunks(pa.array(["x y " * 70_000 + long.lower() + " z"]))
+    assert alone.word_hashes()[0] in within.word_hashes()
+    assert len(np.unique(within.word_hashes())) == 4
+
+
 def test_quality(spark, docs, nothing):
     good = [(i, words(i, 80) + ".") for i in range(0, 600, 2)]
     bad = [(i, "spam " * 60 + str(i)) for i in range(1, 600, 2)]
