@@ -21,7 +21,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID_TYPE = np.dtype("<u4")
-MAX_PIECES = 500_000
+#: A worker keeps them between tasks, so they take memory from whatever runs next (about 30 MB).
+MAX_PIECES = 150_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _SINGLE_SPACE = re.compile(r"(?<=\S) ")
 
