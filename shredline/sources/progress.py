@@ -41,15 +41,14 @@ def next_token(p: Pagination) -> Column:
 def resume_tokens(pages: DataFrame, entrypoint: str | None, p: Pagination) -> DataFrame:
     """``run_id, chain_id, watermark``: where each chain of good pages resumes next time.
 
-    The last URL with items, the last cursor sent (null if none was), or the offset behind the
-    last item. Pages are reduced to small columns before they are grouped.
+    The last URL with items, the last cursor sent, or the offset behind the last item; null if
+    there is none, so that what was committed before stays. Pages are reduced to small columns before they are grouped.
     """
     n = F.coalesce(F.size(array_at(F.col("doc"), dotted_to_jsonpath(entrypoint))), F.lit(0))
     facts = pages.select("run_id", "chain_id", F.struct("page_no", "fetched_at").alias("at"), n.alias("n"),
                          sent_token(p).alias("token"))
     if p.kind == "offset":
-        behind = F.max(F.when(F.col("n") > 0, F.col("token").try_cast("bigint") + F.col("n")))
-        token = F.coalesce(behind, F.lit(p.start_offset)).cast("string")
+        token = F.max(F.when(F.col("n") > 0, F.col("token").try_cast("bigint") + F.col("n"))).cast("string")
     elif p.kind == "next_url":
         token = F.max_by("token", F.when(F.col("n") > 0, F.col("at")))
     else:
