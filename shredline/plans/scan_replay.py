@@ -75,12 +75,11 @@ def cursor_scan_walk(spark: SparkSession, folder: str) -> DataFrame:
     items = array_at(F.col("doc"), "$.data")
     n = F.when(F.col("status") == 200, F.coalesce(F.size(items), F.lit(0))).otherwise(F.lit(0))
     token = F.try_variant_get(F.element_at(items, -1), "$.id", "string")
-    first = _first_urls(req)
-    r = req.join(first, ["run_id", "chain_id"])
-    nxt = F.when((F.col("status") == 200) & (n > 0) & token.isNotNull(),
-                 F.concat(F.col("start_url"), F.lit("&starting_after="), token))
-    nodes = r.select("run_id", "chain_id", "chain_key", "url", "status", n.cast("bigint").alias("item_count"),
-                     nxt.alias("next_url"), (F.col("url") == F.col("start_url")).alias("is_start"))
+    # the walk starts without a cursor, whether or not that request was answered
+    start = F.regexp_replace("url", "[&?]starting_after=[^&]*", "")
+    nxt = F.when((F.col("status") == 200) & (n > 0) & token.isNotNull(), F.concat(start, F.lit("&starting_after="), token))
+    nodes = req.select("run_id", "chain_id", "chain_key", "url", "status", n.cast("bigint").alias("item_count"),
+                     nxt.alias("next_url"), (F.col("url") == start).alias("is_start"))
     ranked = rank_chains(nodes, ["run_id", "chain_id"])
     cursor = F.try_parse_url(F.col("url"), F.lit("QUERY"), F.lit("starting_after"))
     return ranked.join(nodes, ["run_id", "chain_id", "url"]).select(

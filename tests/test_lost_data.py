@@ -73,3 +73,24 @@ def test_values_are_not_bent_to_fit(spark, json_value, kind):
     value, error = coerce_sql("v", kind)
     row = spark.createDataFrame([(json_value,)], "j string").select(F.parse_json("j").alias("v")).selectExpr(value, error).first()
     assert tuple(row) == (None, True)
+
+
+def test_body_of_line_breaks_is_empty(spark, tmp_path):
+    from shredline.plans.landing import bad_response_quarantine
+
+    pages_frame(spark, [(1, "items", 1, 1, 1, "u", 200, " \n\t\n"), (2, "items", 1, 1, 2, "v", 200, "{")]).write.parquet(
+        str(tmp_path / "landed_pages.parquet"))
+    assert {r.page_id: r.reason for r in bad_response_quarantine(spark, str(tmp_path)).collect()} == {1: "empty", 2: "unparseable"}
+
+
+def test_cursor_walk_starts_without_a_cursor(spark, tmp_path):
+    """The first request was never answered, so nothing was walked, though the second has an answer."""
+    from shredline.plans.scan_replay import cursor_scan_walk
+
+    url = "https://api.example/charges?limit=100"
+    pages_frame(spark, [(1, "charges", 1, 1, 1, url, 503, None), (2, "charges", 1, 1, 2, url + "&starting_after=a", 200, '{"data": [{"id": "b"}]}'),
+                        (3, "charges", 1, 2, 1, url, 200, '{"data": [{"id": "a"}]}'),
+                        (4, "charges", 1, 2, 2, url + "&starting_after=a", 400, "{}")]).write.parquet(
+        str(tmp_path / "landed_pages.parquet"))
+    got = sorted((r.chain_id, r.step, r.starting_after, r.status) for r in cursor_scan_walk(spark, str(tmp_path)).collect())
+    assert got == [(2, 1, None, 200), (2, 2, "a", 400)]

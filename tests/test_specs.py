@@ -1,6 +1,6 @@
 import pytest
 
-from shredline.plans.quality import lint_spec
+from shredline.plans.quality import model_problems
 from shredline.sources.specs import ColumnSpec, Step, TableSpec, parse_path
 
 
@@ -8,6 +8,13 @@ def col(name, path, t="bigint", pos=1, key=False, nullable=False, max_length=Non
     return ColumnSpec(name, path, t, pos, key, nullable, max_length)
 
 
+def problems(spark, spec):
+    rows = [(spec.name, c.name, c.path, c.data_type, c.is_key, c.nullable) for c in spec.columns]
+    specs = spark.createDataFrame(rows, "table_name string, column_name string, json_path string, data_type string, "
+                                        "is_key boolean, nullable boolean")
+    return sorted(r.problem for r in model_problems(specs).collect())
+
+
 def test_parse_path_forms():
     assert parse_path("root.a.b") == (Step("a"), Step("b"))
     assert parse_path("root.a[0].b") == (Step("a", ("0",)), Step("b"))
@@ -29,18 +36,21 @@ def test_grain_is_deepest_unnest():
     assert [tuple(s.key for s in g) for g in t.grain] == [("lines",), ("txns",)]
 
 
-def test_sibling_arrays_rejected():
+def test_sibling_arrays_rejected(spark):
     t = TableSpec("t", (col("a", "root.a[*].x", key=True), col("b", "root.b[*].y", pos=2)))
     with pytest.raises(ValueError):
         _ = t.grain
-    assert "sibling_arrays" in lint_spec(t)
+    assert "sibling_arrays" in problems(spark, t)
 
 
-def test_lint_reports_each_problem_once():
+def test_lint_reports_each_problem_once(spark):
     t = TableSpec("t", (
         col("a", "root.a", t="integer"),
         col("a", "data.b", pos=2, nullable=True),
     ))
-    assert lint_spec(t) == ["bad_path", "bad_type", "duplicate_column", "no_key"]
+    assert problems(spark, t) == ["bad_path", "bad_type", "duplicate_column", "no_key"]
     k = TableSpec("k", (col("id", "root.id", key=True, nullable=True),))
-    assert lint_spec(k) == ["nullable_key"]
+    assert problems(spark, k) == ["nullable_key"]
+    nested = TableSpec("n", (col("a", "root.a[*].id", key=True), col("b", "root.a[*].b[*].c.d", pos=2), col("t", "root.t[*]", pos=3)))
+    assert problems(spark, nested) == []
+    assert problems(spark, TableSpec("s", (*nested.columns, col("ab", "root.ab[*].x", pos=4)))) == ["sibling_arrays"]
