@@ -71,9 +71,10 @@ def drop_site_lines(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     one row per input row, repeated rows and null ids included. A null page has no lines;
     pages without a host form one site of their own. Other columns are not read.
     """
-    lines = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
-                         page_lines(F.col(html_col)).alias("lines"),
-                         F.when(F.col(url_col).isNull(), F.xxhash64(id_col)).otherwise(F.xxhash64(url_col)).alias("page"))
+    # written, as taking pages apart costs the most and the lines are read twice
+    lines = written(pages.select(
+        F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"), page_lines(F.col(html_col)).alias("lines"),
+        F.when(F.col(url_col).isNull(), F.xxhash64(id_col)).otherwise(F.xxhash64(url_col)).alias("page")), "lines")
     # written, so that Spark knows its size: few hosts' lines are broadcast, and no page is shuffled
     common = written(site_boilerplate(lines.select("host", "lines", "page"), max_ratio), "boilerplate")
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
