@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from ..functions.json_paths import array_at
 from ..operators.chains import rank_chains
+from ..session import run_folder
 from ..sources.landed import unique_pages
+from ..sources.runs import Api, read_runs
+from ..sources.scan import Pagination
+from ..sources.specs import endpoint_specs
 from . import common as C
+from . import refunds
+from .loads import INCREMENTAL
 
 
 def answered_requests(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
@@ -99,3 +105,16 @@ def next_url_scan_walk(spark: SparkSession, folder: str) -> DataFrame:
                      (F.col("url") == F.col("start_url")).alias("is_start"))
     ranked = rank_chains(nodes, ["run_id", "chain_id"])
     return ranked.join(nodes, ["run_id", "chain_id", "url"]).select("run_id", "chain_id", "step", "url", "item_count")
+
+
+def scanned_apis(spark: SparkSession, folder: str) -> list[Api]:
+    """Every endpoint of the table models, and refunds, with the paging of its scan."""
+    models = endpoint_specs(C.specs(spark, folder)).values()
+    return [Api(ep.source_name, ep.endpoint_name, ep.entrypoint, INCREMENTAL.get(ep.endpoint_name, Pagination()))
+            for ep in models] + [Api("payhub", "refunds", refunds.ENTRYPOINT, refunds.PAGING)]
+
+
+def scan_all_apis(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run of each API read as a whole; the records of complete runs are written, others have none."""
+    landed = C.landed(spark, folder).unionByName(C.read_table(spark, folder, "refund_pages"))
+    return read_runs(landed, scanned_apis(spark, folder), f"{run_folder(spark, 'scanned')}/records")
