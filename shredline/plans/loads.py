@@ -157,7 +157,7 @@ class EndpointLoader:
         # 4. publish every table together
         snapshots = {}
         for name, df in staged.items():
-            entry = self._merge(name, df.drop("_errors", "etl_row_hash"), now, found[name][2])
+            entry = self.merge_table(name, df.drop("_errors", "etl_row_hash"), now, found[name][2])
             if entry is not None:
                 snapshots[name] = entry
         self.store.publish(snapshots)
@@ -169,7 +169,7 @@ class EndpointLoader:
         for name in staged:
             drop_folder(self.spark, f"{self.stage_root}/{name}")
 
-    def _merge(self, name: str, stage: DataFrame, now, stage_rows: int):
+    def merge_table(self, name: str, stage: DataFrame, now, stage_rows: int):
         """Upsert one table; returns its new store entry, or None when nothing changed.
 
         A bucketed target is read and rewritten only in the hash buckets that the stage
