@@ -5,7 +5,7 @@ with the leading space). For each word, Spark's higher-order functions split it
 vocabulary's pattern, turn every match into an array of byte ids, and merge the pair of
 lowest rank until none is left, looking pairs up in a literal map. The frequent words are
 encoded ahead, in a table of bounded size that every worker holds; a rarer word is encoded
-by the same fold where it stands, so texts are never shuffled. Decoding joins the byte
+by the same fold where it stands, and Spark joins its ids to the others, so texts are never shuffled. Decoding joins the byte
 strings of the ids.
 """
 
@@ -25,10 +25,10 @@ from pyspark.sql.functions import arrow_udf
 from .inputs import written
 from .tokens import ID_TYPE, PATTERN, rank_file, read_ranks, split_words
 
-#: At most so many frequent words are encoded ahead (about 150 MB in a worker).
-FREQUENT_WORDS = 1_000_000
+#: At most so many frequent words are encoded ahead (about 45 MB in a worker).
+FREQUENT_WORDS = 300_000
 #: Different words that a worker counts before it passes the counts on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 200_000
 #: Slots of the literal map; a prime, so that pairs spread.
 SLOTS = 65_521
 
@@ -92,6 +92,10 @@ def word_ids(word: str, path: str) -> str:
         s -> s.ids)))), 1)"""
 
 
+#: SQL: an id below 65,536 as a little-endian 32-bit integer in hexadecimal digits.
+_HEX_ID = "concat(lpad(hex(id % 256 * 256 + id div 256), 4, '0'), '0000')"
+
+
 def _words(text: str | None) -> list[str]:
     if not text:
         return []
@@ -160,18 +164,12 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 [batch.column(0), pa.array(parts, pa.list_(pa.binary())), pa.array(rare, pa.list_(pa.string()))],
                 ["doc_id", "parts", "rare"])
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [b"".join([known[0], *(
-                x for rare, after in zip(words, known[1:], strict=True) for x in (np.array(rare, ID_TYPE).tobytes(), after))])
-                for known, words in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
-
     return (
         docs.select(F.col(id_col), F.col(text_col))
         .mapInArrow(look_up, f"doc_id {id_type}, parts array<binary>, rare array<string>")
-        .select("doc_id", "parts", F.expr(f"transform(rare, word -> {word_ids('word', path)})").alias("rare"))
-        .mapInArrow(join, f"doc_id {id_type}, token_ids binary")
+        .select("doc_id", F.when(F.size("rare") == 0, F.col("parts")[0]).otherwise(F.expr(f"""unhex(array_join(
+            transform(arrays_zip(parts, transform(rare, word -> {word_ids('word', path)})),
+                      x -> concat(hex(x.parts), coalesce(array_join(transform(x.`1`, id -> {_HEX_ID}), ''), ''))), ''))""")).alias("token_ids"))
     )
 
 
