@@ -25,8 +25,8 @@ from pyspark.sql.functions import arrow_udf
 from .inputs import written
 from .tokens import ID_TYPE, PATTERN, rank_file, read_ranks, split_words
 
-#: At most so many frequent words are encoded ahead (about 45 MB in a worker).
-FREQUENT_WORDS = 300_000
+#: At most so many frequent words are encoded ahead (about 120 MB in a worker).
+FREQUENT_WORDS = 800_000
 #: Different words that a worker counts before it passes the counts on.
 COUNTED_WORDS = 200_000
 #: Slots of the literal map; a prime, so that pairs spread.
