@@ -18,7 +18,7 @@ from shredline.llm.fingerprints import fingerprint_difference, follow_documents
 from shredline.llm.fit_packing import pack_best_fit
 from shredline.llm.private_data import all_spans, listed, mask_private, private_spans
 from shredline.llm.quality import keep_good, quality_score, train_quality
-from shredline.llm.similar_texts import drop_similar, similar_groups
+from shredline.llm.similar_texts import _ordered_sets, drop_similar, similar_groups
 from shredline.llm.site_lines import drop_site_lines
 from shredline.llm.tier_packing import pack_tiers
 from shredline.llm.token_counts import length_histogram, limit_totals
@@ -112,6 +112,13 @@ def test_drop_similar_with_clashing_names(spark):
     assert [tuple(r)[2:] for r in drop_similar(made).collect()] == [(5, 6)]
 
 
+def test_texts_that_share_only_a_passage_are_not_compared(spark):
+    passage = words(6, 40)
+    rows = [(i, " ".join(f"own{i}w{j}" for j in range(60)) + " " + passage) for i in range(8)]
+    texts = spark.createDataFrame(rows, "text_hash long, text string")
+    assert [r.firsts for r in _ordered_sets(texts, 1 << 20).collect()] == [[]] * 8
+
+
 def test_similar_groups_of_large_regions(spark):
     """Many edited copies of one text, and many texts that share only a passage."""
     base, passage = words(5, 200).split(), words(6, 60)
