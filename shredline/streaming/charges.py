@@ -134,5 +134,5 @@ def streaming_charges_upsert(spark: SparkSession, folder: str) -> DataFrame:
     spec = C.specs(spark, folder)["charges"]
     root = run_folder(spark, "charges-stream")
     merge = AnswerMerge(spark, SnapshotStore(spark, f"{root}/store"), spec, C.read_table(spark, folder, "charge_store"))
-    charges_upsert(landed_stream(spark, folder, max_files_per_trigger=1), merge, f"{root}/_checkpoint").awaitTermination()
+    charges_upsert(landed_stream(spark, folder), merge, f"{root}/_checkpoint").awaitTermination()
     return SnapshotStore(spark, merge.store.root).read(spec.name).select(*spec.column_names, "etl_created_at", "etl_updated_at")

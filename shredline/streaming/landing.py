@@ -23,15 +23,16 @@ from ..session import configure, run_folder
 from ..sinks.store import SnapshotStore
 
 
-def landed_stream(spark: SparkSession, folder: str, table: str = "landed_pages",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+#: Size of the files of one micro-batch. Every batch has a fixed cost, so many small files share one.
+BATCH_BYTES = 1 << 30
+
+
+def landed_stream(spark: SparkSession, folder: str, table: str = "landed_pages", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The landed table read as a stream (new files are picked up as they arrive)."""
     configure(spark)
     path = C.table_path(folder, table)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -61,8 +62,7 @@ def streaming_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     its checkpoint, and the second start adds nothing."""
     root = run_folder(spark, "landing-stream")
     for _ in range(2):
-        q = ingest(landed_stream(spark, folder, max_files_per_trigger=1), f"{root}/data", f"{root}/_checkpoint",
-                   INGEST_COLUMNS)
+        q = ingest(landed_stream(spark, folder), f"{root}/data", f"{root}/_checkpoint", INGEST_COLUMNS)
         q.awaitTermination()
     return spark.read.parquet(f"{root}/data")
 
@@ -95,8 +95,7 @@ def window_report(stream: DataFrame, duration: str, store: SnapshotStore, name:
 def _run_window_report(spark: SparkSession, folder: str, duration: str, name: str) -> DataFrame:
     root = run_folder(spark, name)
     store = SnapshotStore(spark, f"{root}/store")
-    q = window_report(landed_stream(spark, folder, max_files_per_trigger=1), duration, store, name,
-                      f"{root}/_checkpoint")
+    q = window_report(landed_stream(spark, folder), duration, store, name, f"{root}/_checkpoint")
     q.awaitTermination()
     return SnapshotStore(spark, store.root).read(name)
 

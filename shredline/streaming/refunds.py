@@ -90,6 +90,6 @@ FROM s WHERE place = 1 OR status IS DISTINCT FROM previous_status
 def streaming_refund_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a refund's status once, after a streaming read of all landed refund answers."""
     root = run_folder(spark, "refund-changes")
-    stream = landed_stream(spark, folder, "refund_pages", max_files_per_trigger=1)
+    stream = landed_stream(spark, folder, "refund_pages")
     follow_status_changes(stream, f"{root}/store", f"{root}/_checkpoint").awaitTermination()
     return read_status_changes(spark, f"{root}/store")

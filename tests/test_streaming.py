@@ -9,7 +9,7 @@ from shredline.session import run_folder
 from shredline.sinks.store import SnapshotStore
 from shredline.sources.specs import ColumnSpec, TableSpec
 from shredline.streaming.charges import AnswerMerge
-from shredline.streaming.landing import INGEST_COLUMNS, ingest
+from shredline.streaming.landing import INGEST_COLUMNS, ingest, landed_stream
 
 from .conftest import pages_frame
 
@@ -37,6 +37,21 @@ def test_ingest_once_across_restarts(spark):
     assert got == [1, 2, 3, 4, 5]
 
 
+def test_small_files_share_a_batch(spark):
+    folder = tempfile.mkdtemp(prefix="landing-small-")
+    rows = [(i, "e", 1, 1, i, f"u{i}", 200, "{}", T + dt.timedelta(minutes=i)) for i in range(1, 7)]
+    pages_frame(spark, rows).repartition(6, "page_id").write.parquet(f"{folder}/landed_pages.parquet")
+
+    def batches(name, **limit):
+        query = ingest(landed_stream(spark, folder, **limit), f"{folder}/{name}", f"{folder}/{name}-checkpoint", INGEST_COLUMNS)
+        query.awaitTermination()
+        assert spark.read.parquet(f"{folder}/{name}").count() == 6
+        return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+    assert batches("together") == 1
+    assert batches("apart", batch_bytes=1) > 1
+
+
 def test_window_report_counts_late_rows_in_their_own_hour(spark):
     from shredline.streaming.landing import window_report
 
