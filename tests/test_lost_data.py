@@ -58,6 +58,19 @@ def test_column_added_later_survives(spark):
     assert read.columns == ["id", "added"] and read.count() == 40 and read.where("added = 'x'").count() > 0
 
 
+def test_large_bucket_is_written_by_several_tasks(spark):
+    store = SnapshotStore(spark, run_folder(spark, "t-large"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "100KB")
+    try:
+        rows = spark.range(0, 400_000, 1, 8).withColumn("text", F.sha2(F.col("id").cast("string"), 256))
+        store.publish({"t": store.stage_buckets("t", rows, ["id"], 1)})
+    finally:
+        spark.conf.unset(size)
+    read = store.read("t")
+    assert read.count() == 400_000 and len(read.inputFiles()) > 1
+
+
 @pytest.mark.parametrize("length", [1, 2, 4])
 def test_link_back_to_the_start_fails(spark, length):
     nodes = spark.createDataFrame([(1, f"u{i}", f"u{(i + 1) % length}", i == 0) for i in range(length)],
