@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+from ..sinks.store import write_table
 from .payments import charges_with
 
 CATEGORICAL = [
@@ -45,22 +47,24 @@ def held_out(df: DataFrame, share: float = 0.2) -> DataFrame:
 
 
 def dispute_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                         handleInvalid="keep")
     numeric = ["log_amount", "risk_score", "no_risk_score", "captured_f", "refunded_f", "no_billing"]
     vec = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def dispute_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each charge is disputed, from a model trained on the other charges.
 
     Charges are split by a hash of their id: the model learns on the ``train`` share and
-    every charge is scored, so the ``test`` rows measure it on charges it has not seen.
+    every charge is scored, so the ``test`` rows measure it on charges it has not seen. The
+    inputs are written once, as each step of the training reads them again.
     """
-    data = held_out(dispute_features(charges_with(spark, folder)))
+    features = write_table(dispute_features(charges_with(spark, folder)), f"{run_folder(spark, 'dispute-features')}/rows")
+    data = held_out(spark.read.parquet(features))
     train = data.where(F.col("split") == "train")
     model = dispute_pipeline().fit(train)
     scored = model.transform(data)
