@@ -37,3 +37,4 @@ def test_sql_audit_zero_false_null_and_no_row(spark):
     none = {r.audit_name: (r.value, r.passed) for r in
             sql_audit(spark, "t", "SELECT x AS v FROM {table} WHERE x > 10").collect()}
     assert none == {"v": (None, False)}
+    spark.catalog.dropTempView("stage_t")
