@@ -29,6 +29,8 @@ from .tokens import ID_TYPE, PATTERN, rank_file, read_ranks, split_words
 FREQUENT_WORDS = 800_000
 #: Different words that a worker counts before it passes the counts on.
 COUNTED_WORDS = 200_000
+#: Words that a worker unpacks at once.
+_UNPACKED = 10_000
 #: Slots of the literal map; a prime, so that pairs spread.
 SLOTS = 65_521
 
@@ -131,6 +133,29 @@ def frequent_words(texts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.col("n") > least).select("word")
 
 
+class WordIds:
+    """Words and their ids as flat arrays, which take a few bytes each; unpickled, as in a worker, they are a dictionary."""
+
+    def __init__(self, rows: pa.Table):
+        ids = rows.column("ids").combine_chunks()
+        self.words = rows.column("word").combine_chunks()
+        self.ids = ids.flatten().to_numpy(zero_copy_only=False).astype(ID_TYPE)
+        self.lengths = ids.value_lengths().to_numpy(zero_copy_only=False)
+
+    def __reduce__(self) -> tuple:
+        return _word_table, (self.words, self.ids, self.lengths)
+
+
+def _word_table(words: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> dict[str, bytes]:
+    """The ids of each word, as little-endian 32-bit integers; some words at a time, as a worker has little room."""
+    table, at = {}, 0
+    for first in range(0, len(words), _UNPACKED):
+        for word, n in zip(words[first:first + _UNPACKED].to_pylist(), lengths[first:first + _UNPACKED].tolist(), strict=True):
+            table[word] = ids[at:at + n].tobytes()
+            at += n
+    return table
+
+
 def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      tokenizer_dir: str | None = None, most: int = FREQUENT_WORDS) -> DataFrame:
     """``doc_id, token_ids``: each text's ids as little-endian 32-bit integers, one row per input row.
@@ -145,8 +170,7 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).select(
         "word", F.expr(word_ids("word", path)).alias("ids")), "encoded")
     # bounded by ``most``
-    encoded = {row.word: np.array(row.ids, ID_TYPE).tobytes() for row in frequent.toLocalIterator()}
-    table = docs.sparkSession.sparkContext.broadcast(encoded)
+    table = docs.sparkSession.sparkContext.broadcast(WordIds(frequent.toArrow()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = table.value.get

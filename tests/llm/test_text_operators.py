@@ -3,16 +3,18 @@ null, empty and long texts, repeated rows, repeated and null ids, and clashing c
 
 import collections
 import hashlib
+import pickle
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 
-from shredline.llm.byte_pairs import decoded, encode_documents
+from shredline.llm.byte_pairs import WordIds, decoded, encode_documents
 from shredline.llm.exact_dedup import copy_groups, drop_copies
 from shredline.llm.fingerprints import fingerprint_difference, follow_documents
 from shredline.llm.fit_packing import pack_best_fit
@@ -159,6 +161,18 @@ def test_encoding(docs, nothing, encode):
     assert encode_documents(nothing).count() == 0
 
 
+def test_words_encoded_ahead_stay_packed_until_a_worker_reads_them():
+    words = [f" word{i}" for i in range(20_000)]
+    rows = pa.table({"word": words, "ids": [[i, 7] if i % 2 else [i] for i in range(20_000)]})
+    tracemalloc.start()
+    packed = WordIds(rows)
+    assert tracemalloc.get_traced_memory()[1] < 1_000_000  # a dictionary of them takes more than 3 MB
+    tracemalloc.stop()
+    table = pickle.loads(pickle.dumps(packed))
+    assert table == {w: np.array([i, 7] if i % 2 else [i], "<u4").tobytes() for i, w in enumerate(words)}
+    assert pickle.loads(pickle.dumps(WordIds(rows.slice(0, 0)))) == {}
+
+
 def test_tier_packing(docs, nothing, encode):
     pieces = pack_tiers(docs.coalesce(1), tiers=(64, 32, 16), step_tokens=256, pool_tokens=500).collect()
     assert sum(r.length for r in pieces) == sum(len(encode(t or "")) + 1 for _, t, *_ in ROWS)
