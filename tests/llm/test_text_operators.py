@@ -3,6 +3,7 @@ null, empty and long texts, repeated rows, repeated and null ids, and clashing c
 
 import collections
 import hashlib
+import pathlib
 import pickle
 import random
 import re
@@ -26,6 +27,7 @@ from shredline.llm.tier_packing import pack_tiers
 from shredline.llm.token_counts import length_histogram, limit_totals
 from shredline.llm.tokens import PATTERN, rank_file, read_ranks
 from shredline.llm.words import chunks
+from shredline.session import WORK_SUBDIR, checkpoint_root
 
 SCHEMA = "doc_id long, text string, kept string, id long"
 
@@ -152,6 +154,16 @@ def test_similar_groups_of_a_family_of_edited_copies(spark):
     assert got == dict(enumerate(group))
 
 
+def test_near_copies_leave_no_working_tables(spark, docs):
+    work = pathlib.Path(checkpoint_root(spark).removeprefix("file:"), WORK_SUBDIR)
+    before = set(work.glob("*/rows"))
+    groups = similar_groups(docs.select("doc_id", "text"))
+    left = {path.parent.name.rsplit("-", 1)[0] for path in set(work.glob("*/rows")) - before}
+    assert "groups" in left
+    assert not left & {"shingles", "sets", "firsts", "regions", "pairs", "members", "spokes", "differences"}
+    assert groups.count() == len(ROWS)
+
+
 def test_encoding(docs, nothing, encode):
     coded = encode_documents(docs, most=5)
     got = collections.Counter((r.doc_id, bytes(r.token_ids), bytes(r.back)) for r in coded.withColumn(
