@@ -109,7 +109,7 @@ def load_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
     def load(names: tuple[str, ...], ep: EndpointSpec) -> DataFrame:
         store = SnapshotStore(spark, f"{root}/{ep.endpoint_name}/targets")
-        return load_sound_rows(spark, good_responses(landed, names), ep, store, f"{root}/{ep.endpoint_name}/rejected")
+        return load_sound_rows(spark, good_responses(landed, names, spread=True), ep, store, f"{root}/{ep.endpoint_name}/rejected")
 
     loads = loads_of(endpoint_specs(C.specs(spark, folder)))
     with ThreadPoolExecutor(AT_ONCE) as pool:

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shredline.plans.landing import quarantine_reasons
 from shredline.sources.landed import good_responses, run_time, unique_pages
 
@@ -38,8 +40,6 @@ def test_quarantine_reasons(spark):
 
 
 def test_run_time_is_utc(spark):
-    from pyspark.sql import functions as F
-
     r = spark.range(1).select(run_time(F.lit(202612150230)).alias("t")).first()
     assert r.t.replace(tzinfo=None) == dt.datetime(2026, 12, 15, 2, 30)
 
@@ -61,3 +61,14 @@ def test_repeated_requests_resolved_with_or_without_broadcast(spark):
     finally:
         L.REPEATED_KEYS_BROADCAST_LIMIT = old
     assert with_broadcast == without == sorted([i for i in range(2, 30)] + [100])
+
+
+def test_answers_of_one_file_are_dealt_among_tasks(spark):
+    pages = pages_frame(spark, [(i, "posts", 1, i, 1, f"u{i}", 200, '{"a": 1}') for i in range(40)]).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would be one task again
+    try:
+        dealt = good_responses(pages, ["posts"], spread=True).select("page_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(row.page_id for row in dealt) == list(range(40))
+    assert len({row.task for row in dealt}) > 1
