@@ -4,16 +4,17 @@ Words repeat, so documents are first reduced to distinct words (text between sin
 with the leading space). For each word, Spark's higher-order functions split it by the
 vocabulary's pattern, turn every match into an array of byte ids, and merge the pair of
 lowest rank until none is left, looking pairs up in a literal map. The frequent words are
-encoded ahead, in a table of bounded size that every worker holds; a rarer word is encoded
-by the same fold where it stands, and Spark joins its ids to the others, so texts are never shuffled. Decoding joins the byte
-strings of the ids.
+encoded ahead, in a table of bounded size that every worker holds. A rarer word is cut into the matches
+of the pattern, which are often frequent; those that are not are encoded by the same fold where
+they stand, and Spark joins their ids to the others, so texts are never shuffled. Decoding joins
+the byte strings of the ids.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,32 +36,31 @@ _UNPACKED = 10_000
 SLOTS = 65_521
 
 
-def merge_map(ranks: dict[bytes, int]) -> tuple[list[list[int]], list[list[int]]]:
-    """Pairs of ids that merge, as ``left * 65536 + right`` in slots, and what they merge to.
+def merge_map(ranks: dict[bytes, int]) -> list[list[int | None]]:
+    """Pairs of ids that merge, as ``(left + 1) * 65536 + right`` in slots, each followed by what they merge to.
 
-    The merged id is also the rank of the merge.
+    The merged id is also the rank of the merge. A slot begins with null, which stands before no pair.
     """
-    pairs, merged = [[] for _ in range(SLOTS)], [[] for _ in range(SLOTS)]
+    slots = [[None] for _ in range(SLOTS)]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                pair = left * 65536 + right
-                pairs[pair % SLOTS].append(pair)
-                merged[pair % SLOTS].append(rank)
-    return pairs, merged
+                pair = (left + 1) * 65536 + right
+                slots[pair % SLOTS] += [pair, rank]
+    return slots
 
 
 @lru_cache(maxsize=2)
 def _literals(path: str) -> dict[str, str]:
-    """SQL literals of the map and of the ids of single bytes."""
+    """SQL literals of the map, of the ids of single bytes and of what two bytes merge to."""
     ranks = read_ranks(path)
     if max(ranks.values()) >= 65536:
         raise ValueError("ids must fit in 16 bits")
-    pairs, merged = merge_map(ranks)
+    single = [bytes([b]) for b in range(256)]
     return {name: f"from_json('{json.dumps(value, separators=(',', ':'))}', '{kind}')" for name, value, kind in (
-        ("pairs", pairs, "array<array<bigint>>"), ("merged", merged, "array<array<bigint>>"),
-        ("bytes", [ranks[bytes([b])] for b in range(256)], "array<bigint>"))}
+        ("slots", merge_map(ranks), "array<array<bigint>>"), ("bytes", [ranks[b] for b in single], "array<bigint>"),
+        ("first", [ranks.get(a + b) for a in single for b in single], "array<bigint>"))}
 
 
 def word_ids(word: str, path: str) -> str:
@@ -69,28 +69,25 @@ def word_ids(word: str, path: str) -> str:
     pattern = ("(?U)" + PATTERN).replace("\\", "\\\\").replace("'", "\\'")  # white space as Unicode defines it
 
     def rank(left: str, right: str) -> str:
-        pair = f"({left} * 65536 + {right})"
-        slot = f"cast({pair} % {SLOTS} as int)"
-        return f"get(get(map.merged, {slot}), cast(array_position(get(map.pairs, {slot}), {pair}) as int) - 1)"
+        pair = f"({left} * 65536 + {right} + 65536)"
+        slot = f"get(map.slots, cast({pair} % {SLOTS} as int))"
+        return f"get({slot}, cast(array_position({slot}, {pair}) as int))"
 
-    digit = "instr('0123456789ABCDEF', {}(h, 1))"
-    # The map is bound once, so that the plan holds one copy of it. State of the fold: the ids, the rank of each with its right neighbour, and the place of the last merge
-    return f"""element_at(transform(array(named_struct('pairs', {literal['pairs']}, 'merged', {literal['merged']})), map -> flatten(transform(regexp_extract_all({word}, '{pattern}', 0), match -> aggregate(
+    # The map is bound once, so that the plan holds one copy of it. State of the fold: the ids, and the rank of each with its right neighbour
+    return f"""element_at(transform(array(named_struct('slots', {literal['slots']}, 'first', {literal['first']}, 'bytes', {literal['bytes']})), map -> flatten(transform(regexp_extract_all({word}, '{pattern}', 0), match -> aggregate(
         sequence(1, octet_length(match)),
-        aggregate(
-            array(transform(regexp_extract_all(hex(match), '..', 0),
-                            h -> get({literal['bytes']}, {digit.format('left')} * 16 + {digit.format('right')} - 17))),
-            cast(null as struct<ids: array<bigint>, ranks: array<bigint>, at: int>),
-            (_, ids) -> named_struct('ids', ids, 'ranks', transform(ids, (x, i) -> {rank('x', 'get(ids, i + 1)')}), 'at', 0)),
-        (s, _) -> if(s.at is null, s, aggregate(
-            array(cast(array_position(s.ranks, array_min(s.ranks)) as int)), s,
-            (_, p) -> if(p is null, named_struct('ids', s.ids, 'ranks', s.ranks, 'at', p), named_struct(
+        element_at(transform(
+            array(transform(split(decode(cast(match as binary), 'ISO-8859-1'), ''), byte -> ascii(byte))),
+            codes -> named_struct('ids', transform(codes, b -> get(map.bytes, b)),
+                                  'ranks', transform(codes, (b, i) -> get(map.first, b * 256 + get(codes, i + 1))))), 1),
+        (s, _) -> element_at(transform(
+            array(cast(array_position(s.ranks, array_min(s.ranks)) as int)),
+            p -> if(p is null, s, named_struct(
                 'ids', concat(slice(s.ids, 1, p - 1), array(get(s.ranks, p - 1)), slice(s.ids, p + 2, size(s.ids))),
                 'ranks', concat(
                     slice(s.ranks, 1, greatest(p - 2, 0)),
                     if(p = 1, cast(array() as array<bigint>), array({rank('get(s.ids, p - 2)', 'get(s.ranks, p - 1)')})),
-                    array({rank('get(s.ranks, p - 1)', 'get(s.ids, p + 1)')}), slice(s.ranks, p + 2, size(s.ranks))),
-                'at', p)))),
+                    array({rank('get(s.ranks, p - 1)', 'get(s.ids, p + 1)')}), slice(s.ranks, p + 2, size(s.ranks)))))), 1),
         s -> s.ids)))), 1)"""
 
 
@@ -105,22 +102,39 @@ def _words(text: str | None) -> list[str]:
     return [first, *[" " + word for word in later]] if first else [" " + word for word in later]
 
 
+@lru_cache(maxsize=1)
+def _matches() -> Callable[[str], list[str]]:
+    """Cuts a word into the matches of the split pattern, which are encoded one by one."""
+    import regex
+
+    return regex.compile(PATTERN).findall
+
+
 def frequent_words(texts: DataFrame, most: int) -> DataFrame:
-    """``word``: the most frequent words, at most ``most``; words equally frequent are all in or out."""
+    """``word``: the most frequent words, at most ``most``; words equally frequent are all in or out.
+
+    The matches that a word consists of count as words too, so that a rare word may be put together from them.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
 
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+        def counted() -> Iterator[pa.RecordBatch]:
+            parts: Counter[str] = Counter()
+            for word, n in counts.items():
+                if not word[1:].isalpha() and len(matches := _matches()(word)) > 1:
+                    for match in matches:
+                        parts[match] += n
+            for found in (counts, parts):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text in batch.column(0):
                 counts.update(_words(text.as_py()))
                 if len(counts) > COUNTED_WORDS:
-                    yield counted()
+                    yield from counted()
                     counts.clear()
-        yield counted()
+        yield from counted()
 
     counts = written(texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
                      .where("n > 1"), "words")
@@ -179,6 +193,9 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             for text in batch.column(1):
                 words = _words(text.as_py())
                 ids = list(map(known, words))
+                if None in ids:
+                    words = [part for word, x in zip(words, ids, strict=True) for part in (_matches()(word) if x is None else (word,))]
+                    ids = list(map(known, words))
                 rare = [i for i, x in enumerate(ids) if x is None] if None in ids else []
                 bounds = [-1, *rare, len(ids)]
                 rows.append(([b"".join(ids[a + 1:b]) for a, b in zip(bounds, bounds[1:], strict=False)],

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from shredline.llm.byte_pairs import WordIds, decoded, encode_documents
+from shredline.llm.byte_pairs import WordIds, decoded, encode_documents, frequent_words
 from shredline.llm.exact_dedup import copy_groups, drop_copies
 from shredline.llm.fingerprints import fingerprint_difference, follow_documents
 from shredline.llm.fit_packing import pack_best_fit
@@ -173,6 +173,15 @@ def test_encoding(docs, nothing, encode):
     assert encode_documents(nothing).count() == 0
 
 
+def test_words_in_punctuation_count_for_the_word_itself(spark, encode):
+    rows = [(1, "a stone, b"), (2, "c stone; d"), (3, "e (stone). f"), (4, "g stone!\nstone")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {" stone", "stone"} <= {row.word for row in frequent_words(texts.select("text"), 100).collect()}
+    for most in (0, 100):
+        ids = {row.doc_id: np.frombuffer(row.token_ids, "<u4").tolist() for row in encode_documents(texts, most=most).collect()}
+        assert ids == {doc_id: encode(text) for doc_id, text in rows}
+
+
 def test_words_encoded_ahead_stay_packed_until_a_worker_reads_them():
     words = [f" word{i}" for i in range(20_000)]
     rows = pa.table({"word": words, "ids": [[i, 7] if i % 2 else [i] for i in range(20_000)]})
