@@ -110,3 +110,9 @@ def test_json_types_as_they_arrived(spark):
         ).collect()
     )
     assert got == [(1, "text", "array"), (2, "null", "missing"), (3, "number", "text")]
+
+
+def test_a_value_is_looked_up_in_its_element_once(spark):
+    """Wide tables spend most of their time on look-ups."""
+    plan = shred_table(recs_of(spark, [{"berth": 71}]), BERTHS, keep=())._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(path) for path in ("$.berth,", "$.quay,", "$.depth,")] == [1, 1, 1]
